@@ -44,7 +44,7 @@ def read_review_lines(raw: DataFrame) -> DataFrame:
     doc_id = review_line_doc_id(F.col("file_path"), F.col("line_no"))
     firsts = (valid.select(doc_id.alias("doc_id"), "line_id", "ingested_at")
               .groupBy("doc_id")
-              .agg(F.min_by("line_id", "ingested_at").alias("line_id"),
+              .agg(F.min_by("line_id", F.struct("ingested_at", "line_id")).alias("line_id"),
                    F.min("ingested_at").alias("first_ingested_at"),
                    F.count(F.lit(1)).alias("deliveries")))
     rows = valid.select("line_id", "file_path", "line_no", "label_dir", "text", "written_at")

@@ -2,7 +2,7 @@ WITH lines_raw AS (
   SELECT *, file_path || '#' || CAST(line_no AS VARCHAR) AS doc_id
   FROM review_lines WHERE label_dir IN ('pos', 'neg')
 ), lines_first AS (
-  SELECT doc_id, arg_min(line_id, ingested_at) AS line_id, min(ingested_at) AS first_ingested_at,
+  SELECT doc_id, arg_min(line_id, struct_pack(t := ingested_at, i := line_id)) AS line_id, min(ingested_at) AS first_ingested_at,
          count(*) AS deliveries
   FROM lines_raw GROUP BY doc_id
 ), lines AS (

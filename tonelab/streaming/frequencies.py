@@ -79,7 +79,7 @@ def apply_days(corpus: Corpus, state: str, deliveries: DataFrame) -> str | None:
     doc_id = review_line_doc_id(F.col("file_path"), F.col("line_no"))
     firsts = (tagged.select(doc_id.alias("doc_id"), "line_id", "ingested_at", "day")
               .groupBy("doc_id")
-              .agg(F.min_by("line_id", "ingested_at").alias("line_id"), F.min("day").alias("day")))
+              .agg(F.min_by("line_id", F.struct("ingested_at", "line_id")).alias("line_id"), F.min("day").alias("day")))
     counted_path = os.path.join(state, "counted")
     if done != BASE and list_names(spark, counted_path):
         seen = spark.read.parquet(counted_path).where(F.col("day") <= done[len("day="):]).select("doc_id")

@@ -32,7 +32,7 @@ def partial_reviews(deliveries: DataFrame) -> DataFrame:
     doc_id = review_line_doc_id(F.col("file_path"), F.col("line_no"))
     firsts = (valid.select(doc_id.alias("doc_id"), "line_id", "ingested_at")
               .groupBy("doc_id")
-              .agg(F.min_by("line_id", "ingested_at").alias("line_id"),
+              .agg(F.min_by("line_id", F.struct("ingested_at", "line_id")).alias("line_id"),
                    F.min("ingested_at").alias("first_ingested_at"),
                    F.count(F.lit(1)).alias("deliveries")))
     rows = valid.select("line_id", "file_path", "line_no", "label_dir", "text", "written_at")
@@ -43,16 +43,18 @@ def partial_reviews(deliveries: DataFrame) -> DataFrame:
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
-    """Merge partial rows by ``doc_id``: earliest arrival wins, delivery counts add up."""
-    keys = (partials.select("doc_id", "batch", "first_line_id", "first_ingested_at", "deliveries")
-            .groupBy("doc_id")
-            .agg(F.min_by(F.col("first_line_id"), F.col("first_ingested_at")).alias("first_line_id"),
-                 F.min("first_ingested_at").alias("_first"),
-                 F.sum("deliveries").alias("_total")))
-    rows = partials.drop("deliveries", "first_ingested_at").dropDuplicates(["doc_id", "first_line_id"])
-    return (rows.join(keys, ["doc_id", "first_line_id"])
-            .select("doc_id", "file_path", "line_no", "label", "text", "written_at",
-                    F.col("_first").alias("first_ingested_at"), F.col("_total").alias("deliveries")))
+    """Merge partial rows by ``doc_id``: earliest arrival wins, delivery counts add up.
+
+    Every batch already holds at most one row per line, so a line has at most
+    one partial row per batch; one hash aggregate (combined map-side) keeps the
+    row of the earliest arrival, ties broken by delivery id.
+    """
+    row = F.struct("file_path", "line_no", "label", "text", "written_at")
+    merged = (partials.groupBy("doc_id")
+              .agg(F.min_by(row, F.struct("first_ingested_at", "first_line_id")).alias("_row"),
+                   F.min("first_ingested_at").alias("first_ingested_at"),
+                   F.sum("deliveries").alias("deliveries")))
+    return merged.select("doc_id", "_row.*", "first_ingested_at", "deliveries")
 
 
 def read_review_table(spark: SparkSession, table: str) -> DataFrame:
