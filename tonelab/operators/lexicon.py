@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonelab.operators.tokens import kept_stems
+
 LEXICON_FIELDS = ["entry_id", "pleasantness", "attention", "sensitivity", "aptitude", "mood_tags",
                   "polarity", "intensity"]
 
@@ -46,3 +48,22 @@ def prune_stem_table_filtered(stems: DataFrame, lexicon: DataFrame, polarity: st
         F.min("polarity").alias("_lo"), F.max("polarity").alias("_hi"))
     combined = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(F.lit("mixed"))
     return stems.join(per_word, "word").select("word", "stem", combined.alias("polarity"))
+
+
+def lexicon_polarity_of_stems(stems: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per stem: the lexicon concepts whose word maps to it, and their mean polarity and intensity.
+
+    Each concept text counts once (its smallest-``entry_id`` entry).  Polarity
+    counts +1 for ``positive`` and -1 for ``negative``; the ``NULL`` sentinel
+    stem is not a stem and is left out.  Stems with no concept do not appear.
+    """
+    concepts = distinct_lexicon(lexicon).select(
+        F.col("text").alias("word"),
+        F.when(F.col("polarity") == "positive", F.lit(1.0)).otherwise(F.lit(-1.0)).alias("_sign"),
+        F.col("intensity").cast("double").alias("_intensity"))
+    return kept_stems(stems).select("word", "stem").join(concepts, "word").groupBy("stem").agg(
+        F.count(F.lit(1)).alias("n_concepts"),
+        F.count_if(F.col("_sign") > 0).alias("n_positive"),
+        F.count_if(F.col("_sign") < 0).alias("n_negative"),
+        F.avg("_sign").alias("mean_polarity"),
+        F.avg("_intensity").alias("mean_intensity"))

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonelab.operators.evaluation import accuracy, vote
+from tonelab.operators.analysis import review_lengths
+from tonelab.operators.evaluation import accuracy, accuracy_by_length, vote
+from tonelab.operators.linear_svc import train_exact_svm
 from tonelab.operators.linear_models import train_logistic_regression
 from tonelab.operators.naive_bayes import NaiveBayesModel, naive_bayes_scores, train_naive_bayes
 from tonelab.operators.svm_sgd import SgdFit, predict_linear, train_svm_sgd, weights_frame
@@ -55,6 +57,11 @@ class Holdout:
         w = train_logistic_regression(self.train_vectors())
         return predict_linear(weights_frame(self.corpus.spark, w), self.test_weights, self.test, keep=("label",))
 
+    def exact_svm_predictions(self) -> DataFrame:
+        fit = train_exact_svm(self.train_vectors(), self.corpus.n_terms)
+        return predict_linear(weights_frame(self.corpus.spark, fit.weights), self.test_weights, self.test,
+                              keep=("label",))
+
 
 def holdout(corpus: Corpus, scheme: str = "log", without_stop_words: bool = False,
             seed: int = 11, fraction: float = 0.6) -> Holdout:
@@ -69,15 +76,35 @@ def tagged(model: str, predictions: DataFrame) -> DataFrame:
     return predictions.select(F.lit(model).alias("model"), "doc_id", "label", "prediction")
 
 
-def evaluate_models(corpus: Corpus, scheme: str = "log", max_steps: int = 600) -> DataFrame:
-    """Hold-out accuracy of logistic regression, naive Bayes, the step-wise SVM and their vote."""
-    h = holdout(corpus, scheme)
+def holdout_predictions(h: Holdout, max_steps: int = 600) -> DataFrame:
+    """``(model, doc_id, label, prediction)`` of the three models and their vote on the test part."""
     preds = (tagged("logistic_regression", h.logistic_predictions())
              .unionByName(tagged("naive_bayes", h.naive_bayes_predictions()))
              .unionByName(tagged("svm_sgd", h.svm_predictions(h.svm(max_steps)))))
     preds = persisted(preds)
     voted = vote(preds).join(h.test, "doc_id").select(F.lit("vote").alias("model"), "doc_id", "label", "prediction")
-    return accuracy(preds.unionByName(voted), EVALUATE_MODELS)
+    return preds.unionByName(voted)
+
+
+def evaluate_models(corpus: Corpus, scheme: str = "log", max_steps: int = 600) -> DataFrame:
+    """Hold-out accuracy of logistic regression, naive Bayes, the step-wise SVM and their vote."""
+    return accuracy(holdout_predictions(holdout(corpus, scheme), max_steps), EVALUATE_MODELS)
+
+
+def review_length_accuracy(corpus: Corpus, scheme: str = "log", max_steps: int = 600) -> DataFrame:
+    """Hold-out accuracy of each model and the vote per band of review length in tokens."""
+    h = holdout(corpus, scheme)
+    lengths = review_lengths(corpus.labelled.join(h.test.select("doc_id"), "doc_id", "left_semi"))
+    return accuracy_by_length(holdout_predictions(h, max_steps), lengths.select("doc_id", "n_tokens"),
+                              EVALUATE_MODELS)
+
+
+def evaluate_exact_svm(corpus: Corpus, scheme: str = "log", max_steps: int = 600) -> DataFrame:
+    """Hold-out accuracy of the step-wise SVM next to the exact minimiser of the same hinge objective."""
+    h = holdout(corpus, scheme)
+    preds = (tagged("svm_sgd", h.svm_predictions(h.svm(max_steps)))
+             .unionByName(tagged("linear_svc", h.exact_svm_predictions())))
+    return accuracy(preds, ["svm_sgd", "linear_svc"])
 
 
 def evaluate_svm_tfidf(corpus: Corpus, max_steps: int = 600) -> DataFrame:

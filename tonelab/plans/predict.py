@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonelab.operators.evaluation import vote
+from tonelab.operators.evaluation import agreement, vote
 from tonelab.operators.linear_models import train_logistic_regression
 from tonelab.operators.naive_bayes import naive_bayes_scores, train_naive_bayes
 from tonelab.operators.svm_sgd import SgdFit, predict_linear, train_svm_sgd, weights_frame
@@ -62,14 +62,31 @@ def classify_unlabeled_naive_bayes(corpus: Corpus) -> DataFrame:
     return FullFit(corpus, "log").naive_bayes_predictions()
 
 
-def ensemble_predictions(corpus: Corpus, max_steps: int = 600) -> DataFrame:
-    """Per review file: the three models' labels and their strict-majority vote."""
+ENSEMBLE_MODELS = ["naive_bayes", "svm_sgd", "logistic_regression"]
+
+
+def file_predictions(corpus: Corpus, max_steps: int = 600) -> DataFrame:
+    """``(doc_id, model, prediction)`` of the three models, trained on all labelled reviews, per review file."""
     fit = FullFit(corpus, "log")
     nb = fit.naive_bayes_predictions().select("doc_id", F.lit("naive_bayes").alias("model"), "prediction")
     svm = fit.svm_predictions(fit.svm(max_steps)).select("doc_id", F.lit("svm_sgd").alias("model"), "prediction")
     lr = fit.logistic_predictions().select("doc_id", F.lit("logistic_regression").alias("model"), "prediction")
-    preds = persisted(nb.unionByName(svm).unionByName(lr))
+    return persisted(nb.unionByName(svm).unionByName(lr))
+
+
+def ensemble_predictions(corpus: Corpus, max_steps: int = 600) -> DataFrame:
+    """Per review file: the three models' labels and their strict-majority vote."""
+    preds = file_predictions(corpus, max_steps)
     per_model = preds.groupBy("doc_id").agg(
-        *[F.max(F.when(F.col("model") == m, F.col("prediction"))).alias(m)
-          for m in ("naive_bayes", "svm_sgd", "logistic_regression")])
+        *[F.max(F.when(F.col("model") == m, F.col("prediction"))).alias(m) for m in ENSEMBLE_MODELS])
     return per_model.join(vote(preds), "doc_id")
+
+
+def prediction_agreement(corpus: Corpus, max_steps: int = 600) -> DataFrame:
+    """Per pair of models: review files both labelled, those labelled alike, and their share."""
+    return agreement(file_predictions(corpus, max_steps), ENSEMBLE_MODELS)
+
+
+def classify_unlabeled_logistic(corpus: Corpus) -> DataFrame:
+    """``(doc_id, margin, prediction)`` per review file from logistic regression on log counts."""
+    return FullFit(corpus, "log").logistic_predictions().select("doc_id", "margin", "prediction")

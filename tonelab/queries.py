@@ -339,6 +339,16 @@ def evaluate_stop_word_removal(spark: SparkSession, folder: str) -> DataFrame:
     return ev.evaluate_stop_word_removal(_corpus(spark, folder))
 
 
+def evaluate_exact_svm(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy of the step-wise SVM and the exact SVM, to show what the step limit costs."""
+    return ev.evaluate_exact_svm(_corpus(spark, folder))
+
+
+def review_length_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy of each model and the vote per band of review length."""
+    return ev.review_length_accuracy(_corpus(spark, folder))
+
+
 # Prediction jobs
 
 def classify_unlabeled(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,6 +369,16 @@ def ensemble_predictions_unlabeled(spark: SparkSession, folder: str) -> DataFram
     return pr.ensemble_predictions(_corpus(spark, folder))
 
 
+def classify_unlabeled_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic-regression labels of every review file, trained on all labelled reviews."""
+    return pr.classify_unlabeled_logistic(_corpus(spark, folder))
+
+
+def prediction_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each pair of models gives a review file the same label."""
+    return pr.prediction_agreement(_corpus(spark, folder))
+
+
 def positive_share_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per test batch folder: files, files labelled positive by naive Bayes, and files with no known stem."""
     c = _corpus(spark, folder)
@@ -402,6 +422,12 @@ def prune_stem_table_filtered(spark: SparkSession, folder: str) -> DataFrame:
     return lexicon.prune_stem_table_filtered(c.stems, c.lexicon)
 
 
+def lexicon_polarity_of_stems(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean lexicon polarity and intensity of the words behind each stem, a prior for term weighting."""
+    c = _corpus(spark, folder)
+    return lexicon.lexicon_polarity_of_stems(c.stems, c.lexicon)
+
+
 # Streams and incremental maintenance
 
 def ingest_review_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
