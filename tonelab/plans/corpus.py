@@ -38,8 +38,15 @@ class Corpus:
 
     @cached_property
     def reviews(self) -> DataFrame:
-        """All reviews: ``(doc_id, corpus, label, text)``."""
-        return corpus_reviews(self.lines, self.files)
+        """All reviews: ``(doc_id, corpus, label, text)``, hash-partitioned by ``doc_id``.
+
+        Shuffling the text once by review spreads tokenising over the cluster
+        however the input files were cut, and it is cheaper than shuffling the
+        per-review term counts it replaces: every later aggregate keyed by
+        review (term counts, vector packing, scoring) finds its rows already
+        in place and plans no further exchange.
+        """
+        return corpus_reviews(self.lines, self.files).repartition("doc_id")
 
     @cached_property
     def labelled(self) -> DataFrame:
