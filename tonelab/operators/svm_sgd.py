@@ -65,7 +65,7 @@ def _blocks(rows):
 
     def flush():
         return (np.asarray(z, dtype=np.float64), np.asarray(ptr, dtype=np.int64),
-                np.asarray(idx, dtype=np.int64), np.asarray(val, dtype=np.float64))
+                np.asarray(idx, dtype=np.int32), np.asarray(val, dtype=np.float64))
 
     for label, indices, values in rows:
         z.append(2.0 * label - 1.0)
