@@ -5,12 +5,16 @@ From ``w = 0``, step ``t`` uses ``eta = 1 / sqrt(t)`` and
 with ``z = 2 * label - 1`` and ``reg = 0.01``.  From step 2 it stops after the
 step where ``norm(w' - w) < tol * max(norm(w'), 1)``, or after ``max_steps``.
 
-Each step is one distributed pass, as in MLlib's gradient descent: the
+Two fitters compute the same weights.  :func:`fit_svm_sgd`, used by the
+jobs, hands the vectors to MLlib's ``SVMWithSGD``, whose loop runs in the JVM
+over a JVM-side cache, so the training set crosses into Python once and not
+at every step.  :func:`train_svm_sgd` runs the same steps itself and records
+the number of steps and a per-step trace, which MLlib does not report: the
 training vectors are cut once into per-partition CSR blocks (NumPy arrays)
 that stay cached, the current weights (vocabulary-sized) are broadcast, every
 partition returns its subgradient sum and violator count, and
-``treeAggregate`` combines them.  The training frame is checkpointed first, so
-a lost executor rebuilds its blocks from the checkpoint instead of rerunning
+``treeAggregate`` combines them.  Both checkpoint the training frame first,
+so a lost executor rebuilds its rows from the checkpoint instead of rerunning
 featurisation.
 """
 
@@ -37,7 +41,7 @@ BROADCAST_BYTES = 1 << 20
 @dataclass
 class SgdFit:
     weights: np.ndarray
-    steps: int
+    steps: int | None        # None when the fitter does not report it
     trace: list[tuple[int, float, float, int]] = field(default_factory=list)
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
@@ -90,12 +94,9 @@ def _block_gradient(block, w):
     return grad, int(violators.sum())
 
 
-def train_svm_sgd(vectors: DataFrame, n_features: int, max_steps: int = 600, reg: float = 0.01,
-                  step_size: float = 1.0, tol: float = 0.001) -> SgdFit:
-    """Fit on ``vectors (label, indices, values)``; returns weights, steps and the per-step trace."""
-    spark = vectors.sparkSession
-    sc = spark.sparkContext
-    checkpoint_dir(spark)
+def _solver_rows(vectors: DataFrame):
+    """Checkpointed ``(label, indices, values)`` rows cut into tasks of about ``ROWS_PER_TASK`` reviews."""
+    checkpoint_dir(vectors.sparkSession)
     frozen = vectors.select(F.col("label").cast("double"), "indices", "values").checkpoint(eager=True)
     n = int(frozen.count())
     rows = frozen.rdd
@@ -104,6 +105,31 @@ def train_svm_sgd(vectors: DataFrame, n_features: int, max_steps: int = 600, reg
         rows = rows.coalesce(wanted)
     elif rows.getNumPartitions() < wanted:
         rows = rows.repartition(wanted)
+    return rows, n
+
+
+def fit_svm_sgd(vectors: DataFrame, n_features: int, max_steps: int = 600, reg: float = 0.01,
+                step_size: float = 1.0, tol: float = 0.001) -> SgdFit:
+    """The same fit as :func:`train_svm_sgd`, run by MLlib in the JVM; reports no steps or trace."""
+    from pyspark.mllib.classification import SVMWithSGD
+    from pyspark.mllib.linalg import SparseVector
+    from pyspark.mllib.regression import LabeledPoint
+
+    rows, n = _solver_rows(vectors)
+    if n == 0 or n_features == 0:
+        return SgdFit(np.zeros(n_features, dtype=np.float64), None)
+    size = n_features
+    points = rows.map(lambda r: LabeledPoint(r[0], SparseVector(size, r[1], r[2])))
+    model = SVMWithSGD.train(points, iterations=max_steps, step=step_size, regParam=reg, miniBatchFraction=1.0,
+                             regType="l2", intercept=False, convergenceTol=tol)
+    return SgdFit(model.weights.toArray().astype(np.float64), None)
+
+
+def train_svm_sgd(vectors: DataFrame, n_features: int, max_steps: int = 600, reg: float = 0.01,
+                  step_size: float = 1.0, tol: float = 0.001) -> SgdFit:
+    """Fit on ``vectors (label, indices, values)``; returns weights, steps and the per-step trace."""
+    sc = vectors.sparkSession.sparkContext
+    rows, n = _solver_rows(vectors)
     blocks = rows.map(tuple).mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
     # A second aggregation level only pays off once many partitions send vectors back.
     depth = 2 if blocks.getNumPartitions() > 32 else 1

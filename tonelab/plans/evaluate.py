@@ -12,7 +12,7 @@ from tonelab.operators.evaluation import accuracy, accuracy_by_length, vote
 from tonelab.operators.linear_svc import train_exact_svm
 from tonelab.operators.linear_models import train_logistic_regression
 from tonelab.operators.naive_bayes import NaiveBayesModel, naive_bayes_scores, train_naive_bayes
-from tonelab.operators.svm_sgd import SgdFit, predict_linear, train_svm_sgd, weights_frame
+from tonelab.operators.svm_sgd import SgdFit, fit_svm_sgd, predict_linear, train_svm_sgd, weights_frame
 from tonelab.operators.vectors import pack_vectors
 from tonelab.plans.corpus import Corpus
 from tonelab.plans.features import labelled_split, persisted, restrict, scheme_weights
@@ -46,8 +46,10 @@ class Holdout:
         model = model or self.naive_bayes()
         return naive_bayes_scores(model, self.test_weights, self.test, keep=("label",))
 
-    def svm(self, max_steps: int = 600) -> SgdFit:
-        return train_svm_sgd(self.train_vectors(), self.corpus.n_terms, max_steps=max_steps)
+    def svm(self, max_steps: int = 600, traced: bool = False) -> SgdFit:
+        """The step-wise SVM; ``traced=True`` also records its steps and per-step trace."""
+        fitter = train_svm_sgd if traced else fit_svm_sgd
+        return fitter(self.train_vectors(), self.corpus.n_terms, max_steps=max_steps)
 
     def svm_predictions(self, fit: SgdFit | None = None) -> DataFrame:
         fit = fit or self.svm()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonelab.operators.evaluation import agreement, vote
 from tonelab.operators.linear_models import train_logistic_regression
 from tonelab.operators.naive_bayes import naive_bayes_scores, train_naive_bayes
-from tonelab.operators.svm_sgd import SgdFit, predict_linear, train_svm_sgd, weights_frame
+from tonelab.operators.svm_sgd import SgdFit, fit_svm_sgd, predict_linear, train_svm_sgd, weights_frame
 from tonelab.operators.vectors import pack_vectors
 from tonelab.plans.corpus import Corpus
 from tonelab.plans.features import persisted, restrict, scheme_weights
@@ -35,8 +35,10 @@ class FullFit:
     def train_vectors(self) -> DataFrame:
         return pack_vectors(self.train_weights, self.train, self.corpus.n_terms)
 
-    def svm(self, max_steps: int = 600) -> SgdFit:
-        return train_svm_sgd(self.train_vectors(), self.corpus.n_terms, max_steps=max_steps)
+    def svm(self, max_steps: int = 600, traced: bool = False) -> SgdFit:
+        """The step-wise SVM; ``traced=True`` also records its steps and per-step trace."""
+        fitter = train_svm_sgd if traced else fit_svm_sgd
+        return fitter(self.train_vectors(), self.corpus.n_terms, max_steps=max_steps)
 
     def svm_predictions(self, fit: SgdFit | None = None) -> DataFrame:
         fit = fit or self.svm()

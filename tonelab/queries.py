@@ -273,12 +273,12 @@ def top_terms_per_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_svm_sgd(spark: SparkSession, folder: str) -> DataFrame:
     h = ev.holdout(_corpus(spark, folder))
-    fit = h.svm()
+    fit = h.svm(traced=True)
     return fit.weight_table(spark).withColumn("steps", F.lit(fit.steps).cast("int"))
 
 
 def svm_sgd_trace(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.holdout(_corpus(spark, folder)).svm().trace_table(spark)
+    return ev.holdout(_corpus(spark, folder)).svm(traced=True).trace_table(spark)
 
 
 def predict_svm(spark: SparkSession, folder: str) -> DataFrame:
