@@ -76,6 +76,11 @@ def _powers(size: int, inverse: bool) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
+def powers(size: int, inverse: bool = False) -> np.ndarray:
+    """Powers of the hash base, or of its inverse, for places from 0 to ``size``."""
+    return _power_table(size, inverse)[:size + 1]
+
+
 def _power_table(size: int, inverse: bool = False) -> np.ndarray:
     return _powers(1 << max(20, int(size).bit_length()), inverse)
 
@@ -100,6 +105,12 @@ def range_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mixed((prefixes[ends] - prefixes[starts]) * back[starts])
 
 
+def window_hashes(prefixes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` bytes, equal to what :func:`range_hashes` gives for them."""
+    back = _power_table(len(prefixes), inverse=True)
+    return mixed((prefixes[size:] - prefixes[:-size]) * back[:len(prefixes) - size])
+
+
 def shingle_hashes(words: np.ndarray, first_words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words inside a text, and the number of each run's first word."""
     total = len(words) - size + 1

@@ -97,28 +97,26 @@ def _fit_bits(x: np.ndarray, y: np.ndarray, steps: int = 300, rate: float = 8.0,
 def train(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit the bit classifiers on ``text`` and ``lang``; rows without either are left out.
 
-    The sample takes about ``max_texts / languages`` texts of every language,
-    chosen by a hash of the text, and every text of rarer languages.  Only
-    their feature vectors reach the driver.
+    The sample takes about ``max_texts / languages`` different texts of every
+    language, chosen by a hash of the text, and every text of rarer languages.
+    Only their feature vectors reach the driver.
     """
-    rows = labelled.where("text is not null and lang is not null").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text", F.lit(3)).alias("place"))
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", "place").distinct().groupBy("lang").count().collect()}
     languages = tuple(sorted(counts))
     code = codewords(len(languages))
     if not languages:
         return LanguageModel((), code, np.zeros((BUCKETS + 1, 1), np.float32))
     share = max(1, max_texts // len(languages))
     chance = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(share / n)) for lang, n in counts.items()])
-    place = F.xxhash64("text", F.lit(3)) / F.lit(float(2 ** 64)) + 0.5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = [row.astype(np.float16).tobytes() for row in features(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary())], names=["lang", "x"])
 
-    sample = rows.where(place < chance).mapInArrow(run, "lang string, x binary").collect()
-    if not sample:
-        sample = rows.limit(max_texts).mapInArrow(run, "lang string, x binary").collect()
+    sample = (rows.where(F.col("place") / F.lit(float(2 ** 64)) + 0.5 < chance).dropDuplicates(["lang", "place"])
+              .select("lang", "text").mapInArrow(run, "lang string, x binary").collect())
     x = np.array([np.frombuffer(r.x, np.float16) for r in sample], np.float32)
     place_of = {lang: i for i, lang in enumerate(languages)}
     y = code[[place_of[r.lang] for r in sample]].astype(np.float32)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonelab.llm import decontamination, langid, mixing, pii, quality, sharding, simhash
+from tonelab.llm import decontamination, langid, lattice, mixing, pii, quality, repeats, sharding, simhash, warc
 from tonelab.llm.tables import read_table
+from tonelab.session import scratch_path
 
 #: Number of shards of the published corpus.
 SHARDS = 40
@@ -29,6 +30,17 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
                          (~quality.passes("v1")).alias("base_failed"), quality.passes("v2").alias("kept"), "failures")
 
 
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, written to WARC archives and read back from them."""
+    pages = read_table(spark, folder, "pages")
+    path = scratch_path(spark, "archives")
+    warc.write_archives(pages, path)
+    id_type = pages.schema["page_id"].dataType
+    return warc.read_archives(spark, path).select(
+        F.col("record_id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"), "intact")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the certain spans, and all spans."""
     found = pii.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "pii")
@@ -58,6 +70,13 @@ def in_fold_zero(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == 0
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under models fitted on nine tenths of them."""
+    docs = read_table(spark, folder, "documents")
+    return lattice.score_texts(docs, ~in_fold_zero(F.col("doc_id"), 10)).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, from classifiers fitted on four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents")
@@ -70,3 +89,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its group of near-duplicates."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to passages that occur more than once, and a digest of what remains."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"), lambda kept: [F.sha2(kept, 256).alias("kept_sha256")])
