@@ -69,7 +69,7 @@ RULES: tuple[Rule, ...] = (
     Rule("duplicate_lines", "n_dup_lines > 2 AND 10 * n_dup_lines > 3 * n_lines"),
     Rule("word_length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
     Rule("shouting", "2 * n_shouts > n_words OR (n_letters > 100 AND 10 * n_capitals > 6 * n_letters)"),
-    Rule("stuttering", "2 * n_stutters > n_words"),
+    Rule("stuttering", "5 * n_stutters > 2 * n_words"),
 )
 
 #: Versioned policies: the rules each one enforces.
