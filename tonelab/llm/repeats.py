@@ -138,12 +138,15 @@ def _judged(ranges: DataFrame, name: str) -> DataFrame:
 
     Of ranges with the same cover one stays as a witness (``weight`` 2) for
     ranges that share only a part of it; it needs no further answer itself.
+    The counts are stored before they are joined, so that Spark can split the
+    rows of a string that very many texts share over several tasks.
     """
     ranges = stored(ranges, f"{name}-ranges")
-    cores = ranges.groupBy("core").agg(F.sum("weight").alias("n"), F.min("weight").alias("least")).where("n > 1 and least = 1")
+    cores = stored(ranges.groupBy("core").agg(F.sum("weight").alias("n"), F.min("weight").alias("least"))
+                   .where("n > 1 and least = 1").select("core"), f"{name}-cores")
     live = stored(ranges.join(cores, "core", "left_semi"), f"{name}-live")
-    covers = (live.groupBy("cover").agg(F.sum("weight").alias("n"), F.min(F.struct("key", "first")).alias("witness"))
-              .where("n > 1").drop("n"))
+    covers = stored(live.groupBy("cover").agg(F.sum("weight").alias("n"), F.min(F.struct("key", "first")).alias("witness"))
+                    .where("n > 1").drop("n"), f"{name}-covers")
     judged = live.join(covers, "cover", "left")
     return stored(judged.select("key", "at", "first", "last", "weight", F.col("witness").isNotNull().alias("repeated"),
                                 (F.struct("key", "first") == F.col("witness")).alias("is_witness")), f"{name}-judged")
