@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from tests.fixtures import write_tables
 from tonelab.operators.linear_svc import train_exact_svm
@@ -22,16 +23,16 @@ def _dual_cd(X, z, reg, passes=3000):
     return w
 
 
-def test_objective_within_a_tenth_of_a_percent(spark, tmp_path):
+@pytest.fixture(scope="module")
+def problem(spark, tmp_path_factory):
     # Made-up reviews with overlapping words so that the classes are not separable.
     labelled = [("train/pos/a.txt", i + 1, "pos", t) for i, t in enumerate(
         ["good film", "good plot", "loved film bad", "good good", "plot", "bad film good"])] + \
         [("train/neg/b.txt", i + 1, "neg", t) for i, t in enumerate(
             ["bad film", "boring plot", "bad bad good", "boring", "film", "loved bad"])]
-    corpus = Corpus(spark, write_tables(spark, str(tmp_path), labelled=labelled))
+    corpus = Corpus(spark, write_tables(spark, str(tmp_path_factory.mktemp("svm")), labelled=labelled))
     docs = corpus.lines.select("doc_id", "label")
     vectors = pack_vectors(tf_log(corpus.tf, corpus.vocab), docs, corpus.n_terms)
-    fit = train_exact_svm(vectors, corpus.n_terms)
     rows = vectors.collect()
     X = np.zeros((len(rows), corpus.n_terms))
     z = np.array([2 * r["label"] - 1 for r in rows])
@@ -41,6 +42,18 @@ def test_objective_within_a_tenth_of_a_percent(spark, tmp_path):
     def objective(w):
         return float(np.mean(np.maximum(0, 1 - z * (X @ w))) + 0.005 * w @ w)
 
-    best = objective(_dual_cd(X, z, 0.01))
+    return vectors, corpus.n_terms, objective, objective(_dual_cd(X, z, 0.01))
+
+
+@pytest.mark.parametrize("block_rows", [1, 5, 65536])
+def test_objective_within_a_tenth_of_a_percent(problem, block_rows):
+    """Also with several blocks in one task."""
+    vectors, n_terms, objective, best = problem
+    fit = train_exact_svm(vectors, n_terms, block_rows=block_rows)
     assert abs(objective(fit.weights) - fit.objective) < 1e-9
     assert fit.objective <= best * 1.001
+
+
+def test_an_unreached_gap_is_an_error(problem):
+    with pytest.raises(RuntimeError, match="duality gap"):
+        train_exact_svm(problem[0], problem[1], max_rounds=1)

@@ -1,10 +1,10 @@
-"""Logistic regression through ``pyspark.ml``, and the hinge objective.
+"""Logistic regression through ``pyspark.ml``.
 
 The estimator runs L-BFGS in the JVM with ``treeAggregate``; we only hand it
 sparse ``VectorUDT`` features and read back a vocabulary-sized coefficient
 vector, which scoring joins like any other linear model.  As for the SVM
-solvers, the features are checkpointed first (a lost executor rereads them
-instead of rerunning featurisation) and cut into tasks of about
+solvers, callers hand over vectors they have written once, and these are cut
+into tasks of about
 ``ROWS_PER_TASK`` reviews, because every L-BFGS evaluation is one Spark job
 and a job over many tiny tasks pays their scheduling on every iteration.
 """
@@ -19,16 +19,14 @@ from pyspark.sql import functions as F
 
 from tonelab.operators.svm_sgd import ROWS_PER_TASK
 from tonelab.operators.vectors import with_ml_vector
-from tonelab.session import checkpoint_dir
 
 
 def train_logistic_regression(vectors: DataFrame, max_iter: int = 100, tol: float = 1e-6) -> np.ndarray:
     """Unregularised two-class logistic regression without intercept; returns the weights."""
     est = LogisticRegression(featuresCol="features", labelCol="label", fitIntercept=False, regParam=0.0,
                              maxIter=max_iter, tol=tol, family="binomial")
-    checkpoint_dir(vectors.sparkSession)
-    frozen = with_ml_vector(vectors).select(F.col("label").cast("double"), "features").checkpoint(eager=True)
-    wanted = max(1, -(-frozen.count() // ROWS_PER_TASK))
+    frozen = with_ml_vector(vectors).select(F.col("label").cast("double"), "features")
+    wanted = max(1, -(-vectors.count() // ROWS_PER_TASK))
     parts = frozen.rdd.getNumPartitions()
     if parts > wanted:
         frozen = frozen.coalesce(wanted)
@@ -39,11 +37,3 @@ def train_logistic_regression(vectors: DataFrame, max_iter: int = 100, tol: floa
         return est.fit(data).coefficients.toArray()
     finally:
         data.unpersist()
-
-
-def hinge_objective(margins: DataFrame, weights: np.ndarray, reg: float = 0.01) -> DataFrame:
-    """One row: ``mean(max(0, 1 - z * margin)) + reg / 2 * |w|^2`` over ``margins (label, margin)``."""
-    z = F.col("label") * 2.0 - 1.0
-    hinge = F.greatest(F.lit(0.0), F.lit(1.0) - z * F.col("margin"))
-    penalty = 0.5 * reg * float(np.dot(weights, weights))
-    return margins.agg((F.coalesce(F.avg(hinge), F.lit(0.0)) + F.lit(penalty)).alias("objective"))

@@ -5,7 +5,10 @@ minimum, so this solver works on the dual instead, distributed as in CoCoA+
 (Ma et al., 2015): every partition keeps the dual variables of its own
 reviews, runs local stochastic dual coordinate ascent passes against the
 current weights, and sends back only its weight change, which the driver adds
-up with ``treeAggregate`` (weights are vocabulary-sized).  The same pass
+up with a tree reduction (weights are vocabulary-sized).  However many blocks a
+partition's reviews are cut into, they are visited one after another with the
+same local weights, so the safe scale of a step depends on the number of
+partitions only.  The same pass
 returns the partition's hinge and dual sums, so every round knows the
 duality gap, an upper bound on the distance to the optimum; the solver stops
 once the gap is below ``gap_tol`` times the objective.
@@ -18,9 +21,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tonelab.operators.svm_sgd import ROWS_PER_TASK, _blocks
+from tonelab.operators.svm_sgd import BLOCK_ROWS, solver_blocks
 from tonelab.session import checkpoint_dir
 
 
@@ -34,61 +36,52 @@ class SvcFit:
 
 def _local_round(state, w, reg, n, sigma, passes, seed):
     """One CoCoA+ local solve on a partition: returns its weight change, sums and new duals."""
-    out = []
-    dw_total = np.zeros_like(w)
-    hinge_sum = 0.0
-    dual_sum = 0.0
-    for (z, ptr, idx, val), za in state:
+    local, dw = w.copy(), np.zeros_like(w)
+    hinge_sum = dual_sum = 0.0
+    scale = 1.0 / (reg * n)
+    rng = np.random.default_rng(seed)
+    out, work = [], []
+    for block, za in state:
+        z, ptr, idx, val = block
         za = za.copy()
         rows = np.repeat(np.arange(len(z)), np.diff(ptr))
-        m = np.bincount(rows, weights=val * w[idx], minlength=len(z)) if len(idx) else np.zeros(len(z))
+        m = np.bincount(rows, weights=val * w[idx], minlength=len(z))
+        sq = np.bincount(rows, weights=val * val, minlength=len(z))
         hinge_sum += float(np.maximum(0.0, 1.0 - z * m).sum())
         dual_sum += float(za.sum())
-        sq = np.bincount(rows, weights=val * val, minlength=len(z)) if len(idx) else np.zeros(len(z))
-        local = w.copy()
-        dw = np.zeros_like(w)
-        scale = 1.0 / (reg * n)
-        rng = np.random.default_rng(seed)
-        empty = sq == 0
-        za[empty] = 1.0
-        order_base = np.flatnonzero(~empty)
-        for _ in range(passes):
-            for i in rng.permutation(order_base):
-                lo, hi = ptr[i], ptr[i + 1]
-                ii, vv = idx[lo:hi], val[lo:hi]
-                margin = float(vv @ local[ii])
-                q = sigma * sq[i] * scale
-                new = min(1.0, max(0.0, za[i] + (1.0 - z[i] * margin) / q))
-                delta = (new - za[i]) * z[i]
-                if delta != 0.0:
+        za[sq == 0] = 1.0
+        out.append((block, za))
+        work.append((np.flatnonzero(sq), sigma * sq * scale))
+    for _ in range(passes):
+        for ((z, ptr, idx, val), za), (used, q) in zip(out, work, strict=True):
+            for i in rng.permutation(used):
+                ii, vv = idx[ptr[i]:ptr[i + 1]], val[ptr[i]:ptr[i + 1]]
+                new = min(1.0, max(0.0, za[i] + (1.0 - z[i] * float(vv @ local[ii])) / q[i]))
+                if new != za[i]:
+                    step = (new - za[i]) * z[i] * scale * vv
                     za[i] = new
-                    step = delta * scale * vv
                     local[ii] += sigma * step
                     dw[ii] += step
-        dw_total += dw
-        out.append(((z, ptr, idx, val), za))
-    return out, (dw_total, hinge_sum, dual_sum)
+    return out, (dw, hinge_sum, dual_sum)
 
 
 def train_exact_svm(vectors: DataFrame, n_features: int, reg: float = 0.01, gap_tol: float = 1e-4,
-                    max_rounds: int = 500, passes: int = 5, seed: int = 7) -> SvcFit:
-    """Fit on ``vectors (label, indices, values)`` until the relative duality gap is below ``gap_tol``."""
+                    max_rounds: int = 500, passes: int = 5, seed: int = 7, block_rows: int = BLOCK_ROWS) -> SvcFit:
+    """Fit on ``vectors (label, indices, values)`` until the relative duality gap is below ``gap_tol``.
+
+    Raises an error if ``max_rounds`` do not suffice.  ``block_rows`` only sets
+    how a task holds its reviews.
+    """
     spark = vectors.sparkSession
     sc = spark.sparkContext
     checkpoint_dir(spark)
-    frozen = vectors.select(F.col("label").cast("double"), "indices", "values").checkpoint(eager=True)
-    n = int(frozen.count())
+    blocks, n = solver_blocks(vectors, block_rows)
     w = np.zeros(n_features)
     if n == 0 or n_features == 0:
         return SvcFit(w, 1.0 if n else 0.0, 0.0, 0)
-    rows = frozen.rdd
-    wanted = max(1, -(-n // ROWS_PER_TASK))
-    rows = rows.coalesce(wanted) if rows.getNumPartitions() > wanted else rows.repartition(wanted)
-    state = (rows.map(tuple).mapPartitions(_blocks)
-             .map(lambda b: (b, np.zeros(len(b[0])))).persist(StorageLevel.MEMORY_AND_DISK))
+    state = blocks.map(lambda b: (b, np.zeros(len(b[0])))).persist(StorageLevel.MEMORY_AND_DISK)
     sigma = float(state.getNumPartitions())
-    objective, gap = float("inf"), float("inf")
-    rounds = 0
+    gap = float("inf")
     try:
         for r in range(max_rounds):
             shared = sc.broadcast(w)
@@ -107,18 +100,17 @@ def train_exact_svm(vectors: DataFrame, n_features: int, reg: float = 0.01, gap_
             dw, hinge_sum, dual_sum = stats
             primal = hinge_sum / n + 0.5 * reg * float(w @ w)
             dual = dual_sum / n - 0.5 * reg * float(w @ w)
-            objective, gap = primal, primal - dual
-            rounds = r
+            gap = primal - dual
             shared.unpersist()
             if gap <= gap_tol * max(primal, 1e-12):
                 step.unpersist()
-                break
+                return SvcFit(w, primal, gap, r)
             old, state = state, step.filter(lambda kv: kv[0] == "state").map(lambda kv: kv[1]).persist(
                 StorageLevel.MEMORY_AND_DISK)
             state.count()
             old.unpersist()
             step.unpersist()
             w = w + dw
-        return SvcFit(w, objective, gap, rounds)
+        raise RuntimeError(f"the duality gap is still {gap:.3g} after {max_rounds} rounds")
     finally:
         state.unpersist()

@@ -16,6 +16,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonelab.session import materialised
+
 CLASSES = (0.0, 1.0)
 
 
@@ -30,10 +32,10 @@ class NaiveBayesModel:
 
     @cached_property
     def thetas(self) -> DataFrame:
-        """``(term_id, theta_0, theta_1)``: one row per term."""
-        return self.table.groupBy("term_id").agg(
+        """``(term_id, theta_0, theta_1)``: one row per term, written once so that Spark knows its size."""
+        return materialised(self.table.groupBy("term_id").agg(
             F.max(F.when(F.col("label") == 0.0, F.col("theta"))).alias("theta_0"),
-            F.max(F.when(F.col("label") == 1.0, F.col("theta"))).alias("theta_1"))
+            F.max(F.when(F.col("label") == 1.0, F.col("theta"))).alias("theta_1")), "thetas")
 
 
 def _classes(spark) -> DataFrame:

@@ -13,9 +13,9 @@ the number of steps and a per-step trace, which MLlib does not report: the
 training vectors are cut once into per-partition CSR blocks (NumPy arrays)
 that stay cached, the current weights (vocabulary-sized) are broadcast, every
 partition returns its subgradient sum and violator count, and
-``treeAggregate`` combines them.  Both checkpoint the training frame first,
-so a lost executor rebuilds its rows from the checkpoint instead of rerunning
-featurisation.
+``treeAggregate`` combines them.  Callers hand over vectors they have written
+once, so several solvers share them and a lost executor rereads its rows
+instead of rerunning featurisation.
 """
 
 from __future__ import annotations
@@ -23,19 +23,16 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tonelab.session import checkpoint_dir
-
-_BLOCK_ROWS = 65536
+# Most training reviews in one block of NumPy arrays.
+BLOCK_ROWS = 65536
 # Training reviews per solver task: each step is one Spark job, so small
 # inputs run in few tasks and large ones spread over as many as they need.
 ROWS_PER_TASK = 200_000
-# Weight vectors above this size travel as broadcast variables, smaller ones in the task closure.
-BROADCAST_BYTES = 1 << 20
 
 
 @dataclass
@@ -54,16 +51,16 @@ class SgdFit:
 
 
 def weights_frame(spark: SparkSession, weights: np.ndarray) -> DataFrame:
-    """A vocabulary-sized weight vector as ``(term_id, weight)`` rows."""
-    import pandas as pd
+    """A vocabulary-sized weight vector as ``(term_id, weight)`` rows.
 
-    pdf = pd.DataFrame({"term_id": np.arange(len(weights), dtype=np.int32),
-                        "weight": np.asarray(weights, dtype=np.float64)})
-    schema = T.StructType([T.StructField("term_id", T.IntegerType()), T.StructField("weight", T.DoubleType())])
-    return spark.createDataFrame(pdf, schema)
+    Built from Arrow, it is a local table whose size Spark knows, so scoring
+    can broadcast it by Spark's own check instead of shuffling the reviews.
+    """
+    return spark.createDataFrame(pa.table({"term_id": np.arange(len(weights), dtype=np.int32),
+                                           "weight": np.asarray(weights, dtype=np.float64)}))
 
 
-def _blocks(rows):
+def _blocks(rows, block_rows=BLOCK_ROWS):
     """Cut an iterator of ``(label, indices, values)`` rows into CSR blocks."""
     z, ptr, idx, val = [], [0], [], []
 
@@ -76,7 +73,7 @@ def _blocks(rows):
         idx.extend(indices)
         val.extend(values)
         ptr.append(len(idx))
-        if len(z) >= _BLOCK_ROWS:
+        if len(z) >= block_rows:
             yield flush()
             z, ptr, idx, val = [], [0], [], []
     if z:
@@ -95,11 +92,9 @@ def _block_gradient(block, w):
 
 
 def _solver_rows(vectors: DataFrame):
-    """Checkpointed ``(label, indices, values)`` rows cut into tasks of about ``ROWS_PER_TASK`` reviews."""
-    checkpoint_dir(vectors.sparkSession)
-    frozen = vectors.select(F.col("label").cast("double"), "indices", "values").checkpoint(eager=True)
-    n = int(frozen.count())
-    rows = frozen.rdd
+    """``(label, indices, values)`` rows cut into tasks of about ``ROWS_PER_TASK`` reviews, and their number."""
+    n = vectors.count()
+    rows = vectors.select(F.col("label").cast("double"), "indices", "values").rdd
     wanted = max(1, -(-n // ROWS_PER_TASK))
     if rows.getNumPartitions() > wanted:
         rows = rows.coalesce(wanted)
@@ -108,6 +103,12 @@ def _solver_rows(vectors: DataFrame):
     return rows, n
 
 
+def solver_blocks(vectors: DataFrame, block_rows: int = BLOCK_ROWS):
+    """The rows as CSR blocks of NumPy arrays, and the number of reviews."""
+    rows, n = _solver_rows(vectors)
+    return rows.map(tuple).mapPartitions(lambda part: _blocks(part, block_rows)), n
+
+
 def fit_svm_sgd(vectors: DataFrame, n_features: int, max_steps: int = 600, reg: float = 0.01,
                 step_size: float = 1.0, tol: float = 0.001) -> SgdFit:
     """The same fit as :func:`train_svm_sgd`, run by MLlib in the JVM; reports no steps or trace."""
@@ -129,10 +130,8 @@ def train_svm_sgd(vectors: DataFrame, n_features: int, max_steps: int = 600, reg
                   step_size: float = 1.0, tol: float = 0.001) -> SgdFit:
     """Fit on ``vectors (label, indices, values)``; returns weights, steps and the per-step trace."""
     sc = vectors.sparkSession.sparkContext
-    rows, n = _solver_rows(vectors)
-    blocks = rows.map(tuple).mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
-    # A second aggregation level only pays off once many partitions send vectors back.
-    depth = 2 if blocks.getNumPartitions() > 32 else 1
+    blocks, n = solver_blocks(vectors)
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         w = np.zeros(n_features, dtype=np.float64)
         trace: list[tuple[int, float, float, int]] = []
@@ -140,10 +139,10 @@ def train_svm_sgd(vectors: DataFrame, n_features: int, max_steps: int = 600, reg
             return SgdFit(w, 0, trace)
         steps = 0
         for t in range(1, max_steps + 1):
-            shared = sc.broadcast(w) if w.nbytes > BROADCAST_BYTES else None
+            shared = sc.broadcast(w)
 
-            def seq(acc, block, shared=shared, local=w):
-                g, v = _block_gradient(block, shared.value if shared is not None else local)
+            def seq(acc, block, shared=shared):
+                g, v = _block_gradient(block, shared.value)
                 total = acc[0]
                 total += g
                 return total, acc[1] + v
@@ -152,12 +151,8 @@ def train_svm_sgd(vectors: DataFrame, n_features: int, max_steps: int = 600, reg
                 return a[0] + b[0], a[1] + b[1]
 
             zero = (np.zeros(n_features), 0)
-            if depth == 1:
-                grad, violators = blocks.aggregate(zero, seq, comb)
-            else:
-                grad, violators = blocks.treeAggregate(zero, seq, comb, depth=depth)
-            if shared is not None:
-                shared.unpersist()
+            grad, violators = blocks.treeAggregate(zero, seq, comb)
+            shared.unpersist()
             eta = step_size / np.sqrt(t)
             new_w = (1.0 - reg * eta) * w + (eta / n) * grad
             change = float(np.linalg.norm(new_w - w))

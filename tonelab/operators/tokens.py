@@ -22,11 +22,6 @@ def normalize_text(reviews: DataFrame) -> DataFrame:
     return reviews.select("doc_id", normalize(F.col("text")).alias("normalized"))
 
 
-def with_tokens(reviews: DataFrame) -> DataFrame:
-    """Add the ordered token array of each review as ``tokens``."""
-    return reviews.withColumn("tokens", tokens(F.col("text")))
-
-
 def tokenize(reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token occurrence: ``(doc_id, pos, token)`` plus any ``keep`` columns."""
     return reviews.select("doc_id", *keep, F.posexplode(tokens(F.col("text"))).alias("pos", "token"))

@@ -27,8 +27,3 @@ def vocabulary_size(stems: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.col("stem") == NULL_STEM), F.lit(False)).alias("has_null_stem"),
         F.count(F.lit(1)).alias("n_words"),
     )
-
-
-def n_terms(stems: DataFrame) -> int:
-    """The vector length, as a plain integer for model code."""
-    return int(stems.select(F.count_distinct("stem")).first()[0])

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonelab.session import materialised
+
 DEFAULT_CORPUS_SIZE = 50000
 
 SCHEMES = ("raw", "max", "augmented", "log", "tfidf", "tfidf_corpus")
@@ -41,7 +43,7 @@ def tf_max_normalized(tf: DataFrame, vocab: DataFrame, k: float = 0.0) -> DataFr
 
 def tf_log(tf: DataFrame, vocab: DataFrame) -> DataFrame:
     """``1 + ln(tf)``: a single occurrence weighs 1."""
-    return with_term_ids(tf, vocab).select("doc_id", "term_id", (F.lit(1.0) + F.log("tf")).alias("weight"))
+    return with_term_ids(tf, vocab).select("doc_id", "term_id", (F.lit(1.0) + log_or_zero(F.col("tf"))).alias("weight"))
 
 
 def idf_table(dfreq: DataFrame, n_docs) -> DataFrame:
@@ -53,14 +55,16 @@ def idf_table(dfreq: DataFrame, n_docs) -> DataFrame:
 def tf_idf(tf: DataFrame, vocab: DataFrame, dfreq: DataFrame, n_docs=DEFAULT_CORPUS_SIZE) -> DataFrame:
     """``(1 + ln(tf)) * ln(n_docs / (1 + df))``.
 
+    The vocabulary and its IDF form one table, written once, so the counts are
+    joined once and, while that table is small, never shuffled by term.
     A stem without a document frequency raises an error naming it when the
     rows are computed; jobs check :func:`first_missing_term` before writing.
     """
-    idf = idf_table(dfreq, n_docs)
-    joined = with_term_ids(tf, vocab).join(idf, "term", "left")
+    terms = materialised(vocab.join(idf_table(dfreq, n_docs), "term", "left"), "term-idf")
+    joined = with_term_ids(tf, terms)
     checked = F.when(F.col("idf").isNull(),
                      F.raise_error(F.concat(F.lit("no document frequency for stem: "), F.col("term"))))
-    weight = (F.lit(1.0) + F.log("tf")) * F.coalesce(F.col("idf"), checked.cast("double"))
+    weight = (F.lit(1.0) + log_or_zero(F.col("tf"))) * F.coalesce(F.col("idf"), checked.cast("double"))
     return joined.select("doc_id", "term_id", weight.alias("weight"))
 
 

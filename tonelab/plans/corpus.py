@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tonelab.operators.frequencies import document_frequencies, term_frequencies
 from tonelab.operators.tokens import remove_stop_words, stem_terms, tokenize
 from tonelab.operators.vocabulary import build_vocabulary
+from tonelab.session import materialised
 from tonelab.sources.lexicon import parse_lexicon
 from tonelab.sources.reviews import corpus_reviews, read_review_files, read_review_lines
 from tonelab.sources.side_files import parse_doc_frequencies, parse_stem_pairs, read_word_list
@@ -92,6 +93,11 @@ class Corpus:
     def tf(self) -> DataFrame:
         return self.term_frequencies()
 
+    def keep_counts(self) -> Corpus:
+        """Write the term counts once, for jobs that read them several times."""
+        self.tf = materialised(self.tf, "term-counts")
+        return self
+
     @cached_property
     def corpus_doc_frequencies(self) -> DataFrame:
         return document_frequencies(self.tf)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from tonelab.operators.naive_bayes import NaiveBayesModel, naive_bayes_scores, t
 from tonelab.operators.svm_sgd import SgdFit, fit_svm_sgd, predict_linear, train_svm_sgd, weights_frame
 from tonelab.operators.vectors import pack_vectors
 from tonelab.plans.corpus import Corpus
-from tonelab.plans.features import labelled_split, persisted, restrict, scheme_weights
+from tonelab.plans.features import labelled_split, restrict, scheme_weights
+from tonelab.session import materialised
 
 EVALUATE_MODELS = ["logistic_regression", "naive_bayes", "svm_sgd", "vote"]
 
@@ -36,8 +38,10 @@ class Holdout:
     def test_weights(self) -> DataFrame:
         return restrict(self.weights, self.test)
 
+    @cached_property
     def train_vectors(self) -> DataFrame:
-        return pack_vectors(self.train_weights, self.train, self.corpus.n_terms)
+        """Packed training vectors, written once and shared by all solvers."""
+        return materialised(pack_vectors(self.train_weights, self.train, self.corpus.n_terms), "training-vectors")
 
     def naive_bayes(self) -> NaiveBayesModel:
         return train_naive_bayes(self.train_weights, self.train, self.corpus.vocab, self.corpus.n_terms)
@@ -49,26 +53,26 @@ class Holdout:
     def svm(self, max_steps: int = 600, traced: bool = False) -> SgdFit:
         """The step-wise SVM; ``traced=True`` also records its steps and per-step trace."""
         fitter = train_svm_sgd if traced else fit_svm_sgd
-        return fitter(self.train_vectors(), self.corpus.n_terms, max_steps=max_steps)
+        return fitter(self.train_vectors, self.corpus.n_terms, max_steps=max_steps)
 
     def svm_predictions(self, fit: SgdFit | None = None) -> DataFrame:
         fit = fit or self.svm()
         return predict_linear(fit.weight_table(self.corpus.spark), self.test_weights, self.test, keep=("label",))
 
     def logistic_predictions(self) -> DataFrame:
-        w = train_logistic_regression(self.train_vectors())
+        w = train_logistic_regression(self.train_vectors)
         return predict_linear(weights_frame(self.corpus.spark, w), self.test_weights, self.test, keep=("label",))
 
     def exact_svm_predictions(self) -> DataFrame:
-        fit = train_exact_svm(self.train_vectors(), self.corpus.n_terms)
+        fit = train_exact_svm(self.train_vectors, self.corpus.n_terms)
         return predict_linear(weights_frame(self.corpus.spark, fit.weights), self.test_weights, self.test,
                               keep=("label",))
 
 
 def holdout(corpus: Corpus, scheme: str = "log", without_stop_words: bool = False,
             seed: int = 11, fraction: float = 0.6) -> Holdout:
-    split = persisted(labelled_split(corpus, seed, fraction))
-    weights = persisted(scheme_weights(corpus, scheme, corpus.labelled, without_stop_words=without_stop_words))
+    split = materialised(labelled_split(corpus, seed, fraction), "split")
+    weights = materialised(scheme_weights(corpus, scheme, corpus.labelled, without_stop_words=without_stop_words), "weights")
     return Holdout(corpus, weights,
                    split.where(F.col("part") == "train").select("doc_id", "label"),
                    split.where(F.col("part") == "test").select("doc_id", "label"))
@@ -83,7 +87,7 @@ def holdout_predictions(h: Holdout, max_steps: int = 600) -> DataFrame:
     preds = (tagged("logistic_regression", h.logistic_predictions())
              .unionByName(tagged("naive_bayes", h.naive_bayes_predictions()))
              .unionByName(tagged("svm_sgd", h.svm_predictions(h.svm(max_steps)))))
-    preds = persisted(preds)
+    preds = materialised(preds, "holdout-predictions")
     voted = vote(preds).join(h.test, "doc_id").select(F.lit("vote").alias("model"), "doc_id", "label", "prediction")
     return preds.unionByName(voted)
 

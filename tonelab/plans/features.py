@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ def scheme_weights(corpus: Corpus, scheme: str, reviews: DataFrame | None = None
     ``tfidf_corpus`` counts frequencies over all labelled and unlabelled
     reviews and uses their number as the corpus size.
     """
-    tf = corpus.term_frequencies(reviews, without_stop_words=without_stop_words)
+    tf = corpus.tf if reviews is None and not without_stop_words else corpus.term_frequencies(reviews, without_stop_words)
     dfreq, n_docs = None, DEFAULT_CORPUS_SIZE
     if scheme == "tfidf":
         dfreq = corpus.loaded_doc_frequencies
@@ -36,11 +35,6 @@ def labelled_split(corpus: Corpus, seed: int = 11, fraction: float = 0.6) -> Dat
     return with_part(corpus.lines.select("doc_id", "label"), seed, fraction)
 
 
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep a frame that several fits read; spills to disk and rebuilds by lineage if lost."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def restrict(weights: DataFrame, docs: DataFrame) -> DataFrame:
     """Weights of the reviews in ``docs`` only."""
     return weights.join(docs.select("doc_id"), "doc_id", "left_semi")

@@ -18,10 +18,10 @@ from tonelab.operators.weighting import require_doc_frequencies
 from tonelab.plans import evaluate as ev
 from tonelab.plans import predict as pr
 from tonelab.plans.corpus import Corpus
-from tonelab.session import scratch_path
+from tonelab.session import materialised, scratch_path
 from tonelab.sources import lexicon as lexicon_source
 from tonelab.sources import side_files
-from tonelab.sources.reviews import review_line_rejects
+from tonelab.sources.reviews import review_line_rejects, unreadable_files
 from tonelab.sources.sinks import write_pairs, write_predictions, write_words
 
 MODES = ("evaluate", "predict", "predict_corpus_df")
@@ -65,13 +65,13 @@ def run(spark: SparkSession, mode: str, folder: str, output: str | None = None,
         quarantine(side_files.stem_line_rejects(corpus.tables.stem_lines), out, "stem_lines")
         metrics.write.mode("errorifexists").parquet(os.path.join(out, "metrics"))
         return spark.read.parquet(os.path.join(out, "metrics"))
+    corpus.keep_counts()
     if key == "predict":
         require_doc_frequencies(corpus.tf, corpus.loaded_doc_frequencies)
         scheme = "tfidf"
     else:
         scheme = "tfidf_corpus"
-    predictions = pr.classify_unlabeled(corpus, scheme, max_steps=max_steps)
-    predictions = predictions.persist()
+    predictions = materialised(pr.classify_unlabeled(corpus, scheme, max_steps, check_missing=False), "predictions")
     quarantine(side_files.stem_line_rejects(corpus.tables.stem_lines), out, "stem_lines")
     if key == "predict":
         quarantine(side_files.freq_line_rejects(corpus.tables.freq_lines), out, "freq_lines")
@@ -81,6 +81,13 @@ def run(spark: SparkSession, mode: str, folder: str, output: str | None = None,
     return predictions
 
 
+def store_review_files(corpus: Corpus, output: str | None = None) -> DataFrame:
+    """The unlabelled reviews; files that could not be read are listed in the quarantine."""
+    out = _output(corpus.spark, output, "review_files")
+    quarantine(unreadable_files(corpus.files), out, "unreadable_files")
+    return corpus.files
+
+
 def store_review_lines(corpus: Corpus, output: str | None = None) -> DataFrame:
     """Write the deduplicated labelled reviews as a Parquet table and return it.
 
@@ -117,7 +124,8 @@ def dictionary_job(corpus: Corpus, output: str | None = None) -> DataFrame:
     """English words present in all three corpora, written one per line."""
     out = _output(corpus.spark, output, "dictionary")
     words = dictionary.build_dictionary(dictionary.common_words(dictionary.corpus_distinct_words(corpus.reviews)),
-                                        corpus.word_list).persist()
+                                        corpus.word_list)
+    words = materialised(words, "dictionary-words")
     write_words(words, os.path.join(out, "words"))
     return words
 
@@ -127,15 +135,15 @@ def stem_pairs_job(corpus: Corpus, output: str | None = None) -> DataFrame:
     out = _output(corpus.spark, output, "built_stem_pairs")
     dict_words = dictionary.build_dictionary(
         dictionary.common_words(dictionary.corpus_distinct_words(corpus.reviews)), corpus.word_list)
-    pairs = dictionary.build_stem_pairs(corpus.reviews, dict_words).persist()
-    write_pairs(pairs, "word", "stem", os.path.join(out, "pairs"))
+    pairs = materialised(dictionary.build_stem_pairs(corpus.reviews, dict_words), "stem-pairs")
+    write_pairs(pairs, "word", "stem", os.path.join(out, "pairs"), single_file=False)
     return pairs
 
 
 def doc_frequency_job(corpus: Corpus, output: str | None = None) -> DataFrame:
     """Document frequencies over all reviews, written as ``term count`` lines."""
     out = _output(corpus.spark, output, "corpus_doc_frequencies")
-    dfreq = corpus.corpus_doc_frequencies.persist()
+    dfreq = materialised(corpus.corpus_doc_frequencies, "doc-frequencies")
     write_pairs(dfreq, "term", "df", os.path.join(out, "frequencies"))
     return dfreq
 
@@ -149,6 +157,6 @@ def prune_job(corpus: Corpus, output: str | None = None, polarity: str | None =
     entries = corpus.lexicon
     if polarity is not None or min_abs_intensity is not None:
         entries = lexicon.strong_entries(entries, polarity, min_abs_intensity or 0.0)
-    pruned = lexicon.prune_stem_table(corpus.stems, entries).persist()
+    pruned = materialised(lexicon.prune_stem_table(corpus.stems, entries), "pruned-stems")
     write_pairs(pruned, "word", "stem", os.path.join(out, "pairs"))
     return pruned

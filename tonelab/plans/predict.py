@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,17 @@ from tonelab.operators.naive_bayes import naive_bayes_scores, train_naive_bayes
 from tonelab.operators.svm_sgd import SgdFit, fit_svm_sgd, predict_linear, train_svm_sgd, weights_frame
 from tonelab.operators.vectors import pack_vectors
 from tonelab.plans.corpus import Corpus
-from tonelab.plans.features import persisted, restrict, scheme_weights
+from tonelab.plans.features import restrict, scheme_weights
+from tonelab.session import materialised
 
 
 class FullFit:
     """All-review features under one scheme, with labelled training rows and files to label."""
 
-    def __init__(self, corpus: Corpus, scheme: str):
+    def __init__(self, corpus: Corpus, scheme: str, check_missing: bool = True):
         self.corpus = corpus
         self.scheme = scheme
-        self.weights = persisted(scheme_weights(corpus, scheme))
+        self.weights = materialised(scheme_weights(corpus, scheme, check_missing=check_missing), "weights")
         self.train = corpus.lines.select("doc_id", "label")
         self.files = corpus.files.select("doc_id")
 
@@ -32,13 +35,15 @@ class FullFit:
     def file_weights(self) -> DataFrame:
         return restrict(self.weights, self.files)
 
+    @cached_property
     def train_vectors(self) -> DataFrame:
-        return pack_vectors(self.train_weights, self.train, self.corpus.n_terms)
+        """Packed training vectors, written once and shared by all solvers."""
+        return materialised(pack_vectors(self.train_weights, self.train, self.corpus.n_terms), "training-vectors")
 
     def svm(self, max_steps: int = 600, traced: bool = False) -> SgdFit:
         """The step-wise SVM; ``traced=True`` also records its steps and per-step trace."""
         fitter = train_svm_sgd if traced else fit_svm_sgd
-        return fitter(self.train_vectors(), self.corpus.n_terms, max_steps=max_steps)
+        return fitter(self.train_vectors, self.corpus.n_terms, max_steps=max_steps)
 
     def svm_predictions(self, fit: SgdFit | None = None) -> DataFrame:
         fit = fit or self.svm()
@@ -49,13 +54,13 @@ class FullFit:
         return naive_bayes_scores(model, self.file_weights, self.files)
 
     def logistic_predictions(self) -> DataFrame:
-        w = train_logistic_regression(self.train_vectors())
+        w = train_logistic_regression(self.train_vectors)
         return predict_linear(weights_frame(self.corpus.spark, w), self.file_weights, self.files)
 
 
-def classify_unlabeled(corpus: Corpus, scheme: str = "tfidf", max_steps: int = 600) -> DataFrame:
+def classify_unlabeled(corpus: Corpus, scheme: str = "tfidf", max_steps: int = 600, check_missing: bool = True) -> DataFrame:
     """``(doc_id, prediction)`` per review file from the step-wise SVM on TF-IDF features."""
-    fit = FullFit(corpus, scheme)
+    fit = FullFit(corpus, scheme, check_missing)
     return fit.svm_predictions(fit.svm(max_steps)).select("doc_id", "prediction")
 
 
@@ -73,7 +78,7 @@ def file_predictions(corpus: Corpus, max_steps: int = 600) -> DataFrame:
     nb = fit.naive_bayes_predictions().select("doc_id", F.lit("naive_bayes").alias("model"), "prediction")
     svm = fit.svm_predictions(fit.svm(max_steps)).select("doc_id", F.lit("svm_sgd").alias("model"), "prediction")
     lr = fit.logistic_predictions().select("doc_id", F.lit("logistic_regression").alias("model"), "prediction")
-    return persisted(nb.unionByName(svm).unionByName(lr))
+    return materialised(nb.unionByName(svm).unionByName(lr), "file-predictions")
 
 
 def ensemble_predictions(corpus: Corpus, max_steps: int = 600) -> DataFrame:

@@ -30,7 +30,6 @@ from tonelab.plans import predict as pr
 from tonelab.plans.corpus import Corpus
 from tonelab.sources import lexicon as lexicon_source
 from tonelab.sources import side_files
-from tonelab.sources.reviews import read_review_files as files_of
 
 
 def _corpus(spark: SparkSession, folder: str) -> Corpus:
@@ -46,7 +45,7 @@ def read_review_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_review_files(spark: SparkSession, folder: str) -> DataFrame:
     """Unlabelled review files, one row each, with unreadable files flagged."""
-    return files_of(_corpus(spark, folder).tables.review_files)
+    return jobs.store_review_files(_corpus(spark, folder))
 
 
 def parse_stem_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,13 +235,13 @@ def tf_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, folder: str, n_docs: int = DEFAULT_CORPUS_SIZE) -> DataFrame:
     """Log-count times IDF from the loaded frequency file; fails naming a stem without one."""
-    c = _corpus(spark, folder)
+    c = _corpus(spark, folder).keep_counts()
     require_doc_frequencies(c.tf, c.loaded_doc_frequencies)
     return tf_idf_of(c.tf, c.vocab, c.loaded_doc_frequencies, n_docs)
 
 
 def tf_idf_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    c = _corpus(spark, folder)
+    c = _corpus(spark, folder).keep_counts()
     return tf_idf_of(c.tf, c.vocab, c.corpus_doc_frequencies, c.n_reviews)
 
 
@@ -290,13 +289,13 @@ def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     from tonelab.operators.linear_models import train_logistic_regression as fit
 
     h = ev.holdout(_corpus(spark, folder))
-    return weights_frame(spark, fit(h.train_vectors()))
+    return weights_frame(spark, fit(h.train_vectors))
 
 
 def train_linear_svc(spark: SparkSession, folder: str) -> DataFrame:
     """Weights minimising the regularised hinge loss on the training part, with the attained objective."""
     h = ev.holdout(_corpus(spark, folder))
-    fit = train_exact_svm(h.train_vectors(), h.corpus.n_terms)
+    fit = train_exact_svm(h.train_vectors, h.corpus.n_terms)
     return weights_frame(spark, fit.weights).withColumn("objective", F.lit(fit.objective))
 
 

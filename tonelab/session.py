@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,3 +56,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path below the checkpoint folder for one run's tables."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame once below the checkpoint folder and read it back.
+
+    Later steps reread it instead of running its plan again, a lost executor
+    costs nothing, and Spark knows its real size when it chooses a join.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

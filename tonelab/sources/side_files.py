@@ -10,7 +10,7 @@ lookups never multiply rows when joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonelab.functions.text import strip_one_cr
@@ -26,15 +26,19 @@ def _split_fields(raw: DataFrame, first: str, second: str) -> DataFrame:
             .select("line_no", "line", parts.getItem(0).alias(first), F.get(parts, 1).alias(second)))
 
 
+def _with_conflicts(fields: DataFrame, key: str, value: str) -> DataFrame:
+    """Add ``conflict``, true for keys with several values; copies of a line combine before the shuffle."""
+    several = fields.groupBy(key).agg((F.min(value) != F.max(value)).alias("conflict")).where("conflict")
+    return fields.join(several, key, "left")
+
+
 def _stem_line_status(raw: DataFrame) -> DataFrame:
     fields = _split_fields(raw, "word", "stem")
     missing = (F.col("word") == "") | F.col("stem").isNull() | (F.col("stem") == "")
-    by_word = Window.partitionBy("word")
-    valid_stem = F.when(~missing, F.col("stem"))
-    conflict = F.min(valid_stem).over(by_word) != F.max(valid_stem).over(by_word)
     reason = (F.when(missing, F.lit("missing_field"))
-              .when(conflict, F.lit("conflict")))
-    return fields.withColumn("reason", reason)
+              .when(F.col("conflict"), F.lit("conflict")))
+    return _with_conflicts(fields.withColumn("_valid", F.when(~missing, F.col("stem"))), "word", "_valid").withColumn(
+        "reason", reason)
 
 
 def parse_stem_pairs(raw: DataFrame) -> DataFrame:
@@ -53,12 +57,10 @@ def _freq_line_status(raw: DataFrame) -> DataFrame:
     missing = (F.col("term") == "") | F.col("count_text").isNull() | (F.col("count_text") == "")
     digits = F.col("count_text").rlike(r"^[0-9]+\z")
     df = F.when(~missing & digits, F.col("count_text").try_cast("bigint"))
-    by_term = Window.partitionBy("term")
-    conflict = F.min("df").over(by_term) != F.max("df").over(by_term)
     reason = (F.when(missing, F.lit("missing_field"))
               .when(F.col("df").isNull(), F.lit("bad_count"))
-              .when(conflict, F.lit("conflict")))
-    return fields.withColumn("df", df).withColumn("reason", reason)
+              .when(F.col("conflict"), F.lit("conflict")))
+    return _with_conflicts(fields.withColumn("df", df), "term", "df").withColumn("reason", reason)
 
 
 def parse_doc_frequencies(raw: DataFrame) -> DataFrame:
