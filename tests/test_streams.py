@@ -37,6 +37,8 @@ def test_ingest_survives_restart(spark, data_dir, tmp_path):
         shutil.copyfile(p, os.path.join(landing, f"day-{i:04d}.parquet"))
     ingest.start_ingest(spark, landing, table, ckpt, max_files_per_trigger=3).awaitTermination()
     got = ingest.read_review_table(spark, table)
+    assert got.select("doc_id").distinct().count() == got.count()
+    ingest.upsert(Corpus(spark, folder).tables.review_lines, 0, table)  # a repeated batch changes nothing
     want = Corpus(spark, folder).lines
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
@@ -51,19 +53,44 @@ def test_stream_labels_equal_batch_labels(spark, data_dir, tmp_path):
     assert g == w
 
 
-def test_daily_updates_equal_full_recount_and_rerun_is_idempotent(spark, data_dir, tmp_path):
+def test_labelling_stream_survives_restart(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
-    state = str(tmp_path / "state")
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    parts = _split_by_day(spark, folder, "review_files", F.col("modified_at"), str(tmp_path / "days"))
     corpus = Corpus(spark, folder)
-    frequencies.start_table(corpus, state)
+    model = classify.store_model(corpus, str(tmp_path / "model"))
+    assert classify.store_model(corpus, str(tmp_path / "model")) == model
+    half = len(parts) // 2
+    for some in (parts[:half], parts[half:]):
+        for p in some:
+            shutil.copyfile(p, os.path.join(landing, f"{os.path.basename(os.path.dirname(p))}.parquet"))
+        classify.start_classifier(spark, landing, out, ckpt, model, max_files_per_trigger=20).awaitTermination()
+    got = {r["doc_id"]: r["prediction"] for r in classify.read_labels(spark, out).collect()}
+    assert got == {r["doc_id"]: r["prediction"] for r in FullFit(corpus, "log").naive_bayes_predictions().collect()}
+
+
+def _counts(frame):
+    return {tuple(r) for r in frame.collect()}
+
+
+def test_frequencies_equal_a_full_recount_however_deliveries_are_cut(spark, data_dir, tmp_path):
+    corpus = Corpus(spark, os.path.join(data_dir, "sf0.001"))
+    state = str(tmp_path / "state")
     lines = corpus.tables.review_lines
-    days = frequencies.with_day(lines)
-    # Batches are whole UTC days, so the first run stops at the middle day.
-    day_list = sorted(r["day"] for r in days.select("day").distinct().collect())
-    cut = day_list[len(day_list) // 2]
-    frequencies.apply_days(corpus, state, days.where(F.col("day") < cut).drop("day"))
-    frequencies.apply_days(corpus, state, lines)
-    frequencies.apply_days(corpus, state, lines)
-    got = frequencies.update_document_frequencies(spark, folder, state)
-    want = document_frequencies(corpus.tf)
-    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
+    frequencies.start_table(corpus, state)
+    noon = lines.agg(F.expr("date_trunc('DAY', percentile_approx(ingested_at, 0.5)) + INTERVAL 12 HOURS")).first()[0]
+    assert frequencies.apply_deliveries(corpus, state, lines.where(F.col("ingested_at") < noon))  # half a day of the last
+    assert frequencies.apply_deliveries(corpus, state, lines)
+    assert not frequencies.apply_deliveries(corpus, state, lines)
+    assert _counts(frequencies.update_document_frequencies(spark, corpus.folder, state)) == _counts(document_frequencies(corpus.tf))
+
+
+def test_frequencies_ignore_what_a_stopped_run_left(spark, data_dir, tmp_path):
+    corpus = Corpus(spark, os.path.join(data_dir, "sf0.001"))
+    state = str(tmp_path / "state")
+    frequencies.start_table(corpus, state)
+    frequencies.apply_deliveries(corpus, state, corpus.tables.review_lines)
+    commit = sorted(f for f in os.listdir(os.path.join(state, "commits")) if f.endswith(".done"))[-1]
+    os.rename(os.path.join(state, "commits", commit), str(tmp_path / commit))  # as if it had stopped before its commit
+    assert _counts(frequencies.update_document_frequencies(spark, corpus.folder, state)) == _counts(document_frequencies(corpus.tf))

@@ -3,14 +3,16 @@
 The model (log priors and the vocabulary-sized theta table) is trained on all
 labelled reviews and written once next to the output; every micro-batch of
 new files is tokenised, stemmed, weighted by log counts and scored against
-that stored model.  Each batch's labels go to a folder named by the batch id,
-overwritten on replay, so with the stream checkpoint a file is labelled once
-even across stops and restarts.
+that stored model.  Each batch's labels go to a fresh folder, which a marker
+named by the batch then makes part of the output; a batch repeated after a
+restart finds its marker and is skipped, so a file is labelled once even across
+stops and restarts.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,24 +24,25 @@ from tonelab.plans.corpus import Corpus
 from tonelab.plans.features import restrict, scheme_weights
 from tonelab.session import scratch_path
 from tonelab.sources.reviews import read_review_files
-from tonelab.streaming.storage import exists, stream_source_path, touch
+from tonelab.streaming.storage import exists, read_marker, stream_source_path, touch
 from tonelab.tables import REVIEW_FILES_SCHEMA, table_path
 
 
-def store_model(corpus: Corpus, path: str) -> NaiveBayesModel:
-    """Train naive Bayes on all labelled reviews and keep it as two small Parquet tables."""
+def store_model(corpus: Corpus, path: str) -> str:
+    """Train naive Bayes on all labelled reviews, unless ``path`` has a model; returns the model's folder."""
     spark = corpus.spark
-    if not exists(spark, os.path.join(path, "_SUCCESS_MODEL")):
+    marker = os.path.join(path, "current.txt")
+    name = read_marker(spark, marker)
+    if name is None:
+        name = uuid.uuid4().hex
         train = corpus.lines.select("doc_id", "label")
         weights = restrict(scheme_weights(corpus, "log", corpus.labelled), train)
         model = train_naive_bayes(weights, train, corpus.vocab, corpus.n_terms)
-        model.table.write.mode("overwrite").parquet(os.path.join(path, "table"))
-        model.class_stats.write.mode("overwrite").parquet(os.path.join(path, "class_stats"))
-        corpus.vocab.write.mode("overwrite").parquet(os.path.join(path, "vocab"))
-        corpus.stems.write.mode("overwrite").parquet(os.path.join(path, "stems"))
-        touch(spark, os.path.join(path, "_SUCCESS_MODEL"))
-    return NaiveBayesModel(table=spark.read.parquet(os.path.join(path, "table")),
-                           class_stats=spark.read.parquet(os.path.join(path, "class_stats")))
+        for part, table in (("table", model.table), ("class_stats", model.class_stats), ("vocab", corpus.vocab),
+                            ("stems", corpus.stems)):
+            table.write.parquet(os.path.join(path, name, part))
+        touch(spark, marker, name)
+    return os.path.join(path, name)
 
 
 def score_files(files_raw: DataFrame, model: NaiveBayesModel, stems: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -61,8 +64,11 @@ def start_classifier(spark: SparkSession, source: str, output: str, checkpoint:
     stream = reader.parquet(stream_source_path(spark, source))
 
     def label(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(output, "batches", f"batch={batch_id}")
-        score_files(batch, model, stems, vocab).write.mode("overwrite").parquet(target)
+        marker = os.path.join(output, "commits", f"{batch_id:010d}.txt")
+        if not exists(spark, marker):
+            name = f"batch={batch_id}/run={uuid.uuid4().hex}"
+            score_files(batch, model, stems, vocab).write.parquet(os.path.join(output, "batches", name))
+            touch(spark, marker, name)
 
     writer = stream.writeStream.foreachBatch(label).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -71,7 +77,9 @@ def start_classifier(spark: SparkSession, source: str, output: str, checkpoint:
 
 def read_labels(spark: SparkSession, output: str) -> DataFrame:
     """All labels written so far, one row per file (the first batch that labelled it wins)."""
-    rows = spark.read.parquet(os.path.join(output, "batches"))
+    names = [r.value for r in spark.read.text(os.path.join(output, "commits")).collect()]
+    base = os.path.join(output, "batches")
+    rows = spark.read.option("basePath", base).parquet(*[os.path.join(base, n) for n in names])
     first = rows.groupBy("doc_id").agg(F.min("batch").alias("batch"))
     return rows.join(first, ["doc_id", "batch"]).select("doc_id", "score_0", "score_1", "prediction")
 
@@ -81,8 +89,7 @@ def classify_review_files(spark: SparkSession, folder: str, output: str | None =
     base = scratch_path(spark, "file_labels")
     output = output or os.path.join(base, "labels")
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
-    model_path = os.path.join(output, "model")
-    store_model(Corpus(spark, folder), model_path)
+    model_path = store_model(Corpus(spark, folder), os.path.join(output, "model"))
     query = start_classifier(spark, table_path(folder, "review_files"), output, checkpoint, model_path)
     query.awaitTermination()
     return read_labels(spark, output)

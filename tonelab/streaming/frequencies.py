@@ -1,24 +1,23 @@
-"""Keeping a document-frequency table current as review lines arrive day by day.
-
-The table starts from the frequencies of the unlabelled files.  Batches are
-UTC days of ``ingested_at``, applied in order: a batch counts, per stem, its
-reviews (distinct file and line) that no earlier batch counted, and merges
-those counts into the stored table by term, inserting new stems.
-
-Any run of pending days is applied in one distributed pass with exactly the
-result of applying them one after another: a review is counted on the first
-pending day it appears, unless an already committed day counted it.  The pass
-writes, per day, the ids it counted and the per-stem increments (each day's
-folder overwritten on a rerun), then the merged table, and only then a commit
-marker naming the last day applied.  A rerun or restart therefore resumes
-after the last committed day and never counts a review twice.  The table is
-vocabulary-sized; the record of counted ids grows with the data and is only
-anti-joined against the pending reviews.
+"""Keeping a document-frequency table current as review lines arrive.
+
+The table starts from the frequencies of the unlabelled files.  Every run takes
+the deliveries it is given, leaves out the reviews (distinct file and line)
+that earlier runs counted, and merges the counts of the others into the stored
+table by term, inserting new stems.  A review is thus counted once, on whatever
+day it arrives, however often it is delivered, and however the deliveries are
+cut into runs.
+
+A run writes the ids it counts and the merged table to fresh folders, and then
+a commit marker that names them.  Folders without a marker, left by a run that
+stopped early, are never read, so a rerun neither misses reviews nor counts them
+twice.  The table is vocabulary-sized; the record of counted ids grows with the
+data and is only anti-joined against the deliveries.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,20 +28,10 @@ from tonelab.session import scratch_path
 from tonelab.sources.reviews import LABEL_DIRS, read_review_files, review_line_doc_id
 from tonelab.streaming.storage import list_names, touch
 
-BASE = "base"
 
-
-def _version(state: str, name: str) -> str:
-    return os.path.join(state, "versions", name)
-
-
-def last_committed(spark: SparkSession, state: str) -> str | None:
-    """Name of the last committed batch (``base`` or a day), or None before the first."""
-    names = [n[: -len(".done")] for n in list_names(spark, os.path.join(state, "commits")) if n.endswith(".done")]
-    days = sorted(n for n in names if n != BASE)
-    if days:
-        return days[-1]
-    return BASE if BASE in names else None
+def committed_runs(spark: SparkSession, state: str) -> list[str]:
+    """Names of all committed runs, oldest first."""
+    return [n.removesuffix(".done") for n in list_names(spark, os.path.join(state, "commits")) if n.endswith(".done")]
 
 
 def merge_counts(current: DataFrame, increment: DataFrame) -> DataFrame:
@@ -51,64 +40,49 @@ def merge_counts(current: DataFrame, increment: DataFrame) -> DataFrame:
             .select("term", (F.coalesce("_a", F.lit(0)) + F.coalesce("_b", F.lit(0))).cast("bigint").alias("df")))
 
 
+def read_table(spark: SparkSession, state: str) -> DataFrame:
+    """The table as of the last committed run."""
+    return spark.read.parquet(os.path.join(state, "versions", committed_runs(spark, state)[-1]))
+
+
+def _next_run(runs: list[str]) -> str:
+    return f"{len(runs):06d}-{uuid.uuid4().hex}"
+
+
 def start_table(corpus: Corpus, state: str) -> None:
-    """Version ``base``: frequencies over the unlabelled files alone."""
+    """The first version: frequencies over the unlabelled files alone."""
     spark = corpus.spark
-    if last_committed(spark, state) is not None:
+    if committed_runs(spark, state):
         return
     files = read_review_files(corpus.tables.review_files)
-    reviews = files.select("doc_id", F.lit("test").alias("corpus"), F.lit(None).cast("double").alias("label"), "text")
-    document_frequencies(term_frequencies(reviews, corpus.stems)).write.mode("overwrite").parquet(_version(state, BASE))
-    touch(spark, os.path.join(state, "commits", f"{BASE}.done"))
-
-
-def with_day(deliveries: DataFrame) -> DataFrame:
-    """Tag deliveries with their UTC day (the session time zone is UTC)."""
-    return deliveries.withColumn("day", F.date_format(F.col("ingested_at"), "yyyy-MM-dd"))
+    name = _next_run([])
+    document_frequencies(term_frequencies(files, corpus.stems)).write.parquet(os.path.join(state, "versions", name))
+    touch(spark, os.path.join(state, "commits", f"{name}.done"))
 
 
-def apply_days(corpus: Corpus, state: str, deliveries: DataFrame) -> str | None:
-    """Apply every day of ``deliveries`` after the last committed one; returns the new last day."""
+def apply_deliveries(corpus: Corpus, state: str, deliveries: DataFrame) -> bool:
+    """Count every delivered review that no earlier run counted; returns whether there was one."""
     spark = corpus.spark
-    done = last_committed(spark, state)
-    if done is None:
-        raise RuntimeError("start the table before applying batches")
-    tagged = with_day(deliveries).where(F.col("label_dir").isin(*LABEL_DIRS))
-    if done != BASE:
-        tagged = tagged.where(F.col("day") > done[len("day="):])
+    runs = committed_runs(spark, state)
+    if not runs:
+        raise RuntimeError("start the table before applying deliveries")
+    valid = deliveries.where(F.col("label_dir").isin(*LABEL_DIRS))
     doc_id = review_line_doc_id(F.col("file_path"), F.col("line_no"))
-    firsts = (tagged.select(doc_id.alias("doc_id"), "line_id", "ingested_at", "day")
-              .groupBy("doc_id")
-              .agg(F.min_by("line_id", F.struct("ingested_at", "line_id")).alias("line_id"), F.min("day").alias("day")))
-    counted_path = os.path.join(state, "counted")
-    if done != BASE and list_names(spark, counted_path):
-        seen = spark.read.parquet(counted_path).where(F.col("day") <= done[len("day="):]).select("doc_id")
-        firsts = firsts.join(seen, "doc_id", "left_anti")
-    firsts = firsts.persist()
-    last = firsts.agg(F.max("day")).first()[0]
-    if last is None:
-        firsts.unpersist()
-        return done
-    new_reviews = (tagged.select("line_id", "text").join(firsts, "line_id")
-                   .select("doc_id", "day", F.lit("new").alias("corpus"), "text"))
-    tf = term_frequencies(new_reviews.select("doc_id", "corpus", "text"), corpus.stems)
-    day_of = new_reviews.select("doc_id", "day")
-    increments = tf.join(day_of, "doc_id").groupBy("day", "term").agg(F.count(F.lit(1)).alias("df"))
-    writer_conf = {"partitionOverwriteMode": "dynamic"}
-    firsts.select("doc_id", "day").write.mode("overwrite").options(**writer_conf).partitionBy("day") \
-        .parquet(counted_path)
-    inc_path = os.path.join(state, "increments")
-    increments.write.mode("overwrite").options(**writer_conf).partitionBy("day").parquet(inc_path)
-    pending = spark.read.parquet(inc_path).where(F.col("day") <= last)
-    if done != BASE:
-        pending = pending.where(F.col("day") > done[len("day="):])
-    total = pending.groupBy("term").agg(F.sum("df").alias("df"))
-    name = f"day={last}"
-    merge_counts(spark.read.parquet(_version(state, done)), total).write.mode("overwrite") \
-        .parquet(_version(state, name))
-    firsts.unpersist()
+    firsts = (valid.select(doc_id.alias("doc_id"), "line_id", "ingested_at").groupBy("doc_id")
+              .agg(F.min_by("line_id", F.struct("ingested_at", "line_id")).alias("line_id")))
+    counted = os.path.join(state, "counted")
+    if len(runs) > 1:
+        firsts = firsts.join(spark.read.parquet(*[os.path.join(counted, r) for r in runs[1:]]), "doc_id", "left_anti")
+    name = _next_run(runs)
+    firsts.write.parquet(os.path.join(counted, name))
+    firsts = spark.read.parquet(os.path.join(counted, name))
+    if firsts.isEmpty():
+        return False
+    reviews = valid.select("line_id", "text").join(firsts, "line_id").select("doc_id", "text")
+    increment = document_frequencies(term_frequencies(reviews, corpus.stems))
+    merge_counts(read_table(spark, state), increment).write.parquet(os.path.join(state, "versions", name))
     touch(spark, os.path.join(state, "commits", f"{name}.done"))
-    return name
+    return True
 
 
 def update_document_frequencies(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
@@ -116,5 +90,5 @@ def update_document_frequencies(spark: SparkSession, folder: str, state: str | N
     state = state or scratch_path(spark, "doc_frequency_state")
     corpus = Corpus(spark, folder)
     start_table(corpus, state)
-    apply_days(corpus, state, corpus.tables.review_lines)
-    return spark.read.parquet(_version(state, last_committed(spark, state)))
+    apply_deliveries(corpus, state, corpus.tables.review_lines)
+    return read_table(spark, state)

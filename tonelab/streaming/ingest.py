@@ -1,29 +1,34 @@
 """Streaming ingestion of review-line deliveries into a deduplicated review table.
 
-Deliveries are read as a stream with a fixed schema.  Each micro-batch is
-reduced to one partial row per line (earliest delivery, delivery count) and
-written to its own folder named by the batch id, overwriting any earlier
-attempt of the same batch; with the stream's checkpoint this makes the sink
-exactly-once across stops and restarts.  The review table is the merge of
-those batch folders by ``doc_id`` (merge on read): a redelivery arriving any
+Deliveries are read as a stream with a fixed schema.  The table holds one row
+per line, in buckets by a hash of the line's id.  A micro-batch is reduced to
+one row per line, merged with the buckets it touches, and these are written to
+a fresh folder; a commit file then lists the current folder of every bucket.  A
+batch that is repeated after a restart finds its commit and changes nothing, and
+folders of a batch that stopped early are never read.  A redelivery arriving any
 number of days later raises the line's delivery count and can only move its
 first arrival earlier, so late data is never dropped and never duplicated.
+
+Reading costs the same however many batches there were.  Superseded folders
+stay until someone removes them.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonelab.session import scratch_path
 from tonelab.sources.reviews import LABEL_DIRS, review_line_doc_id
-from tonelab.streaming.storage import stream_source_path
+from tonelab.streaming.storage import list_names, read_marker, stream_source_path, touch
 from tonelab.tables import REVIEW_LINES_SCHEMA, table_path
 
-_PARTIAL_COLUMNS = ["doc_id", "file_path", "line_no", "label", "text", "written_at", "first_ingested_at",
-                    "deliveries", "first_line_id"]
+#: Buckets of the table; a batch rewrites those it touches, one task each.
+BUCKETS = 64
 
 
 def partial_reviews(deliveries: DataFrame) -> DataFrame:
@@ -43,23 +48,49 @@ def partial_reviews(deliveries: DataFrame) -> DataFrame:
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
-    """Merge partial rows by ``doc_id``: earliest arrival wins, delivery counts add up.
-
-    Every batch already holds at most one row per line, so a line has at most
-    one partial row per batch; one hash aggregate (combined map-side) keeps the
-    row of the earliest arrival, ties broken by delivery id.
-    """
-    row = F.struct("file_path", "line_no", "label", "text", "written_at")
-    merged = (partials.groupBy("doc_id")
-              .agg(F.min_by(row, F.struct("first_ingested_at", "first_line_id")).alias("_row"),
-                   F.min("first_ingested_at").alias("first_ingested_at"),
-                   F.sum("deliveries").alias("deliveries")))
-    return merged.select("doc_id", "_row.*", "first_ingested_at", "deliveries")
+    """Merge rows by ``doc_id``: earliest arrival wins, ties broken by delivery id; delivery counts add up."""
+    order = F.struct("first_ingested_at", "first_line_id")
+    row = F.struct("file_path", "line_no", "label", "text", "written_at", "first_ingested_at", "first_line_id")
+    merged = partials.groupBy("doc_id").agg(F.min_by(row, order).alias("_row"), F.sum("deliveries").alias("deliveries"))
+    return merged.select("doc_id", "_row.*", "deliveries")
+
+
+def _current(spark: SparkSession, table: str) -> tuple[int, dict[str, str]]:
+    """The last committed batch (-1 before the first) and the folder of every bucket."""
+    names = [n for n in list_names(spark, os.path.join(table, "commits")) if n.endswith(".json")]
+    if not names:
+        return -1, {}
+    return int(names[-1].removesuffix(".json")), json.loads(read_marker(spark, os.path.join(table, "commits", names[-1])))
+
+
+def upsert(batch: DataFrame, batch_id: int, table: str, buckets: int = BUCKETS) -> None:
+    """Merge a batch of deliveries into the table; a batch that is already in it is skipped."""
+    spark = batch.sparkSession
+    last, folders = _current(spark, table)
+    if batch_id <= last:
+        return
+    rows = partial_reviews(batch).withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
+    name = f"{batch_id:010d}-{uuid.uuid4().hex}"
+    incoming = os.path.join(table, "incoming", name)
+    rows.write.parquet(incoming)
+    rows = spark.read.parquet(incoming)
+    touched = [str(r.bucket) for r in rows.select("bucket").distinct().collect()]
+    old = [os.path.join(table, "buckets", folders[b], f"bucket={b}") for b in touched if b in folders]
+    rows = rows.drop("bucket")
+    if old:
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*old))
+    merged = merge_partials(rows).withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(os.path.join(table, "buckets", name))
+    touch(spark, os.path.join(table, "commits", f"{batch_id:010d}.json"), json.dumps(folders | dict.fromkeys(touched, name)))
 
 
 def read_review_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current review table: all committed batch folders merged by line."""
-    return merge_partials(spark.read.parquet(os.path.join(table, "batches")))
+    """The current review table, one row per line."""
+    columns = ["doc_id", "file_path", "line_no", "label", "text", "written_at", "first_ingested_at", "deliveries"]
+    folders = _current(spark, table)[1]
+    if not folders:
+        return partial_reviews(spark.createDataFrame([], REVIEW_LINES_SCHEMA)).select(*columns)
+    return spark.read.parquet(*[os.path.join(table, "buckets", name, f"bucket={b}") for b, name in folders.items()]).select(*columns)
 
 
 def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -70,11 +101,7 @@ def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source_path(spark, source))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(table, "batches", f"batch={batch_id}")
-        partial_reviews(batch).write.mode("overwrite").parquet(target)
-
-    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: upsert(batch, number, table)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

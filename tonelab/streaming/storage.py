@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,10 +32,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (overwriting a partial one)."""
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small marker file, which appears under its name only when it is complete."""
     fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
+    _, partial = _fs(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(partial, False)
+    stream.writeBytes(text)
+    stream.close()
+    if not fs.rename(partial, hpath):
+        raise OSError(f"cannot write {path}")
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, or None if there is none."""
+    return spark.read.text(path, wholetext=True).first()[0] if exists(spark, path) else None
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
