@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonelab.functions.text import tokens
 from tonelab.operators.tokens import kept_stems
 
 LEXICON_FIELDS = ["entry_id", "pleasantness", "attention", "sensitivity", "aptitude", "mood_tags",
@@ -67,3 +68,33 @@ def lexicon_polarity_of_stems(stems: DataFrame, lexicon: DataFrame) -> DataFrame
         F.count_if(F.col("_sign") < 0).alias("n_negative"),
         F.avg("_sign").alias("mean_polarity"),
         F.avg("_intensity").alias("mean_intensity"))
+
+
+def _word_groups(n: int) -> Column:
+    """All runs of ``n`` neighbouring ``words``, joined like the words of a concept."""
+    starts = F.sequence(F.lit(1), F.size("words") - (n - 1))
+    return F.transform(starts, lambda i: F.array_join(F.slice("words", i, n), "_"))
+
+
+def classify_by_lexicon(reviews: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Label reviews by counting lexicon concepts: ``(doc_id, label, n_positive, n_negative, prediction)``.
+
+    A concept occurs wherever its words are consecutive tokens of a review;
+    overlapping occurrences all count.  Reviews are cut into word groups of the
+    lengths that concepts have, and meet the lexicon in one join.
+    """
+    lengths = [r.n for r in concepts.select(F.size(F.split("text", "_")).alias("n")).distinct().orderBy("n").collect()]
+    words = reviews.select("doc_id", tokens(F.col("text")).alias("words"))
+    groups = None
+    for n in lengths:  # a few lengths at most, as concepts are short phrases
+        found = words.where(F.size("words") >= n).select("doc_id", F.explode(_word_groups(n)).alias("text"))
+        groups = found if groups is None else groups.unionByName(found)
+    docs = reviews.select("doc_id", "label")
+    zero = F.lit(0).cast("bigint")
+    if groups is None:
+        return docs.select("doc_id", "label", zero.alias("n_positive"), zero.alias("n_negative"), F.lit(0.0).alias("prediction"))
+    counts = groups.join(concepts.select("text", "polarity"), "text").groupBy("doc_id").agg(
+        F.count_if(F.col("polarity") == "positive").alias("n_positive"),
+        F.count_if(F.col("polarity") == "negative").alias("n_negative"))
+    return docs.join(counts, "doc_id", "left").fillna(0, ["n_positive", "n_negative"]).withColumn(
+        "prediction", F.when(F.col("n_positive") > F.col("n_negative"), 1.0).otherwise(0.0))

@@ -1,4 +1,4 @@
-"""Multinomial naive Bayes with add-one smoothing, in closed form.
+"""Multinomial naive Bayes with additive smoothing (one by default), in closed form.
 
 Training is two aggregates over long-form training weights: ``s_ct`` (weight
 sum per class and term) and the class totals.  For class ``c``:
@@ -42,7 +42,8 @@ def _classes(spark) -> DataFrame:
     return spark.createDataFrame([(c,) for c in CLASSES], "label double")
 
 
-def train_naive_bayes(weights: DataFrame, docs: DataFrame, vocab: DataFrame, n_terms: int) -> NaiveBayesModel:
+def train_naive_bayes(weights: DataFrame, docs: DataFrame, vocab: DataFrame, n_terms: int,
+                      smoothing: float = 1.0) -> NaiveBayesModel:
     """Fit on ``weights (doc_id, term_id, weight)`` of the training reviews ``docs (doc_id, label)``.
 
     Reviews with zero vectors appear only in ``docs`` and still count in
@@ -56,11 +57,11 @@ def train_naive_bayes(weights: DataFrame, docs: DataFrame, vocab: DataFrame, n_t
     n = F.sum("n_c").over(Window.partitionBy())
     stats = (_classes(spark).join(n_c, "label", "left").join(s_c, "label", "left")
              .select("label", F.coalesce("n_c", F.lit(0)).alias("n_c"), F.coalesce("s_c", F.lit(0.0)).alias("s_c")))
-    stats = stats.withColumn("log_prior", F.log((F.col("n_c") + 1.0) / (n + 2.0)))
+    stats = stats.withColumn("log_prior", F.log((F.col("n_c") + smoothing) / (n + 2.0 * smoothing)))
     grid = vocab.select("term_id", F.explode(F.array(*[F.lit(c) for c in CLASSES])).alias("label"))
     table = (grid.join(s_ct, ["label", "term_id"], "left").join(F.broadcast(stats), "label")
              .select("label", "term_id",
-                     F.log((F.coalesce("s_ct", F.lit(0.0)) + 1.0) / (F.col("s_c") + F.lit(float(n_terms)))).alias("theta"),
+                     F.log((F.coalesce("s_ct", F.lit(0.0)) + smoothing) / (F.col("s_c") + F.lit(smoothing * n_terms))).alias("theta"),
                      "log_prior"))
     return NaiveBayesModel(table=table, class_stats=stats)
 

@@ -18,7 +18,8 @@ from tonelab.session import materialised
 from tonelab.sources.lexicon import parse_lexicon
 from tonelab.sources.reviews import corpus_reviews, read_review_files, read_review_lines
 from tonelab.sources.side_files import parse_doc_frequencies, parse_stem_pairs, read_word_list
-from tonelab.tables import Tables
+from tonelab.sources.text_folders import read_labelled_lines, read_whole_files
+from tonelab.tables import Tables, TextFileTables
 
 
 class Corpus:
@@ -113,3 +114,19 @@ class Corpus:
     @cached_property
     def lexicon(self) -> DataFrame:
         return parse_lexicon(self.tables.lexicon_entries)
+
+
+class TextFolder(Corpus):
+    """A corpus kept as plain text files, with its side files beside them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.tables = TextFileTables(spark, folder)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return read_labelled_lines(self.spark, self.folder)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return read_whole_files(self.spark, self.folder)

@@ -12,12 +12,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tonelab.functions.hashing import holdout_hash
 from tonelab.operators import dictionary, lexicon
+from tonelab.operators.naive_bayes import train_naive_bayes
+from tonelab.operators.validation import backtest, tune_smoothing
 from tonelab.operators.weighting import require_doc_frequencies
 from tonelab.plans import evaluate as ev
 from tonelab.plans import predict as pr
-from tonelab.plans.corpus import Corpus
+from tonelab.plans.corpus import Corpus, TextFolder
+from tonelab.plans.features import scheme_weights
 from tonelab.session import materialised, scratch_path
 from tonelab.sources import lexicon as lexicon_source
 from tonelab.sources import side_files
@@ -46,8 +51,8 @@ def quarantine(rejects: DataFrame, output: str, name: str) -> None:
 
 
 def run(spark: SparkSession, mode: str, folder: str, output: str | None = None, max_steps: int = 600,
-        single_file: bool = True) -> DataFrame:
-    """Run the evaluate or predict job on the tables of ``folder``.
+        single_file: bool = True, text_files: bool = False) -> DataFrame:
+    """Run the evaluate or predict job on the tables of ``folder``, or on its plain text files.
 
     ``evaluate`` writes the four hold-out metrics as a Parquet table and
     returns it.  ``predict`` trains the step-wise SVM on all labelled reviews
@@ -59,7 +64,7 @@ def run(spark: SparkSession, mode: str, folder: str, output: str | None = None,
     if key not in MODES:
         raise ValueError(f"unknown mode {mode!r}; expected one of {', '.join(MODES)}")
     out = _output(spark, output, key)
-    corpus = Corpus(spark, folder)
+    corpus = TextFolder(spark, folder) if text_files else Corpus(spark, folder)
     if key == "evaluate":
         metrics = ev.evaluate_models(corpus, max_steps=max_steps)
         quarantine(side_files.stem_line_rejects(corpus.tables.stem_lines), out, "stem_lines")
@@ -160,3 +165,25 @@ def prune_job(corpus: Corpus, output: str | None = None, polarity: str | None =
     pruned = materialised(lexicon.prune_stem_table(corpus.stems, entries), "pruned-stems")
     write_pairs(pruned, "word", "stem", os.path.join(out, "pairs"))
     return pruned
+
+
+def tuning_job(corpus: Corpus, output: str | None = None, folds: int = 5, seed: int = 11) -> DataFrame:
+    """Choose the naive Bayes smoothing by cross-validation and write the model trained with it on all reviews.
+
+    Equal texts share a fold, so no copy of a test review is trained on.
+    """
+    out = _output(corpus.spark, output, "naive_bayes")
+    docs = materialised(corpus.lines.select("doc_id", "label", (holdout_hash(F.col("text"), seed) % folds).alias("fold")), "folds")
+    weights = materialised(scheme_weights(corpus, "log", corpus.labelled), "weights")
+    report = materialised(tune_smoothing(weights, docs, corpus.n_terms), "smoothings")
+    chosen = report.where("chosen").first().smoothing
+    model = train_naive_bayes(weights, docs, corpus.vocab, corpus.n_terms, chosen)
+    model.table.write.mode("errorifexists").parquet(os.path.join(out, "model"))
+    return report
+
+
+def backtest_report(corpus: Corpus) -> DataFrame:
+    """Accuracy on each month's reviews of a naive Bayes model trained on all earlier months."""
+    month = F.date_format("written_at", "yyyy-MM")
+    docs = materialised(corpus.lines.where("written_at is not null").select("doc_id", "label", month.alias("month")), "months")
+    return backtest(materialised(scheme_weights(corpus, "log", corpus.labelled), "weights"), docs, corpus.n_terms)

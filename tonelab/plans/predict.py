@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonelab.operators.evaluation import agreement, vote
 from tonelab.operators.linear_models import train_logistic_regression
 from tonelab.operators.naive_bayes import naive_bayes_scores, train_naive_bayes
 from tonelab.operators.svm_sgd import SgdFit, fit_svm_sgd, predict_linear, train_svm_sgd, weights_frame
+from tonelab.operators.validation import binary_report
 from tonelab.operators.vectors import pack_vectors
 from tonelab.plans.corpus import Corpus
 from tonelab.plans.features import restrict, scheme_weights
 from tonelab.session import materialised
+from tonelab.sources.reviews import read_review_files
+from tonelab.sources.side_files import parse_doc_frequencies
 
 
 class FullFit:
@@ -97,3 +100,39 @@ def prediction_agreement(corpus: Corpus, max_steps: int = 600) -> DataFrame:
 def classify_unlabeled_logistic(corpus: Corpus) -> DataFrame:
     """``(doc_id, margin, prediction)`` per review file from logistic regression on log counts."""
     return FullFit(corpus, "log").logistic_predictions().select("doc_id", "margin", "prediction")
+
+
+def explain_predictions(corpus: Corpus, k: int = 5, max_steps: int = 600) -> DataFrame:
+    """The ``k`` stems of each review file that spoke most for its label, from the step-wise SVM on corpus TF-IDF.
+
+    ``contribution`` is model weight times feature weight, turned so that a
+    positive value speaks for the label given.
+    """
+    fit = FullFit(corpus.keep_counts(), "tfidf_corpus")
+    model = fit.svm(max_steps).weight_table(corpus.spark)
+    labels = predict_linear(model, fit.file_weights, fit.files)
+    sign = F.when(F.col("prediction") == 1.0, 1.0).otherwise(-1.0)
+    terms = materialised(corpus.vocab.join(model.withColumnRenamed("weight", "_w"), "term_id"), "model-terms")
+    parts = (fit.file_weights.join(terms, "term_id").join(labels.select("doc_id", "prediction"), "doc_id")
+             .withColumn("contribution", F.round(F.col("weight") * F.col("_w") * sign, 6)).where("contribution > 0"))
+    order = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("contribution"), "term"))
+    return (parts.withColumn("rank", order).where(F.col("rank") <= k).join(corpus.tf, ["doc_id", "term"])
+            .select("doc_id", "rank", "prediction", "term", "tf", "contribution"))
+
+
+def evaluate_on_labelled_files(corpus: Corpus, max_steps: int = 600) -> DataFrame:
+    """Confusion counts and ratios of the predict job's SVM and of naive Bayes on hand-labelled files."""
+    checked = corpus.tables.labelled_files.where(F.col("label").isin("pos", "neg"))
+    truth = checked.select(F.col("file_path").alias("doc_id"), F.when(F.col("label") == "pos", 1.0).otherwise(0.0).alias("label"))
+    corpus.files = read_review_files(checked)
+    corpus.loaded_doc_frequencies = parse_doc_frequencies(corpus.tables.full_freq_lines)
+    corpus.keep_counts()
+    by_svm = FullFit(corpus, "tfidf")
+    svm = by_svm.svm_predictions(by_svm.svm(max_steps)).select(
+        F.lit("svm_sgd").alias("model"), "doc_id", "prediction", F.col("margin").alias("score"))
+    bayes = FullFit(corpus, "log").naive_bayes_predictions().select(
+        F.lit("naive_bayes").alias("model"), "doc_id", "prediction", (F.col("score_1") - F.col("score_0")).alias("score"))
+    scored = materialised(svm.unionByName(bayes).join(truth, "doc_id"), "checked-files")
+    report = binary_report(scored)
+    names = corpus.spark.createDataFrame([("svm_sgd",), ("naive_bayes",)], "model string")
+    return names.join(report, "model", "left").fillna(0, ["tp", "fp", "tn", "fn"])

@@ -348,6 +348,16 @@ def review_length_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return ev.review_length_accuracy(_corpus(spark, folder))
 
 
+def tune_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated accuracy per smoothing; the model with the best one is written."""
+    return jobs.tuning_job(_corpus(spark, folder))
+
+
+def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy on each month's reviews of a model trained on the months before."""
+    return jobs.backtest_report(_corpus(spark, folder))
+
+
 # Prediction jobs
 
 def classify_unlabeled(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,6 +388,22 @@ def prediction_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return pr.prediction_agreement(_corpus(spark, folder))
 
 
+def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The five stems of each review file that spoke most for the label it got."""
+    return pr.explain_predictions(_corpus(spark, folder))
+
+
+def evaluate_on_labelled_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts, precision, recall and AUC of two models on hand-labelled files."""
+    return pr.evaluate_on_labelled_files(_corpus(spark, folder))
+
+
+def classify_by_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels from the sentiment lexicon alone, the baseline for trained models."""
+    c = _corpus(spark, folder)
+    return lexicon.classify_by_lexicon(c.reviews, lexicon.distinct_lexicon(c.lexicon))
+
+
 def positive_share_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per test batch folder: files, files labelled positive by naive Bayes, and files with no known stem."""
     c = _corpus(spark, folder)

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tonelab.sources.sinks import read_numbered_lines
+
 REVIEW_LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_path", T.StringType()),
@@ -49,6 +51,12 @@ LEXICON_ENTRIES_SCHEMA = T.StructType([
     T.StructField("intensity", T.StringType()),
 ])
 
+LABELLED_FILES_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("label", T.StringType()),
+])
+
 SCHEMAS = {
     "review_lines": REVIEW_LINES_SCHEMA,
     "review_files": REVIEW_FILES_SCHEMA,
@@ -57,6 +65,8 @@ SCHEMAS = {
     "english_words": WORDS_SCHEMA,
     "lexicon_entries": LEXICON_ENTRIES_SCHEMA,
     "stop_words": WORDS_SCHEMA,
+    "full_freq_lines": NUMBERED_LINES_SCHEMA,
+    "labelled_files": LABELLED_FILES_SCHEMA,
 }
 
 
@@ -106,3 +116,26 @@ class Tables:
     @property
     def stop_words(self) -> DataFrame:
         return self.raw("stop_words")
+
+    @property
+    def full_freq_lines(self) -> DataFrame:
+        return self.raw("full_freq_lines")
+
+    @property
+    def labelled_files(self) -> DataFrame:
+        return self.raw("labelled_files")
+
+
+class TextFileTables(Tables):
+    """The side files of a folder of plain text files: ``stems.txt`` and ``frequencies.txt``."""
+
+    def _lines(self, name: str) -> DataFrame:
+        return read_numbered_lines(self.spark, os.path.join(self.folder, name))
+
+    @property
+    def stem_lines(self) -> DataFrame:
+        return self._lines("stems.txt")
+
+    @property
+    def freq_lines(self) -> DataFrame:
+        return self._lines("frequencies.txt")
