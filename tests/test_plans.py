@@ -1,8 +1,14 @@
 """Plan shape: featurisation stays in the JVM and side tables are broadcast."""
 
 import os
+import re
 
+import numpy as np
+
+from tonelab.operators.naive_bayes import naive_bayes_scores, train_naive_bayes
+from tonelab.operators.svm_sgd import predict_linear, weights_frame
 from tonelab.plans.corpus import Corpus
+from tonelab.plans.features import scheme_weights
 
 
 def _plan(df):
@@ -16,3 +22,18 @@ def test_term_frequencies_plan(spark, data_dir):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     scan = corpus.files.select("doc_id")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<file_path:string>" in scan
+
+
+def test_review_text_is_shuffled_once(spark, data_dir):
+    above, union, _ = _plan(Corpus(spark, os.path.join(data_dir, "sf0.01")).tf).partition("Union")
+    assert union and "Exchange" not in above
+
+
+def test_weighting_and_scoring_do_not_shuffle_reviews_by_term(spark, data_dir):
+    corpus = Corpus(spark, os.path.join(data_dir, "sf0.01"))
+    weights = scheme_weights(corpus, "tfidf_corpus")
+    docs = corpus.lines.select("doc_id", "label")
+    linear = predict_linear(weights_frame(spark, np.ones(corpus.n_terms)), weights, docs)
+    bayes = naive_bayes_scores(train_naive_bayes(weights, docs, corpus.vocab, corpus.n_terms), weights, docs)
+    for frame in (weights, linear, bayes):
+        assert not re.search(r"hashpartitioning\(term", _plan(frame))

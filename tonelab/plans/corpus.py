@@ -48,7 +48,7 @@ class Corpus:
         review (term counts, vector packing, scoring) finds its rows already
         in place and plans no further exchange.
         """
-        return corpus_reviews(self.lines, self.files).repartition("doc_id")
+        return corpus_reviews(self.lines, self.files.repartition("doc_id"))
 
     @cached_property
     def labelled(self) -> DataFrame:

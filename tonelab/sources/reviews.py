@@ -33,26 +33,17 @@ def review_line_rejects(raw: DataFrame) -> DataFrame:
 def read_review_lines(raw: DataFrame) -> DataFrame:
     """One row per distinct (file_path, line_no) with its label and delivery summary.
 
-    Redeliveries are merged in two steps that stay safe when one line is
-    delivered very many times: a hash aggregate over the narrow key columns
-    (combined map-side, so copies of a hot line collapse before the shuffle)
-    finds each line's earliest delivery and delivery count, and a join on the
-    unique ``line_id`` of that delivery fetches its text.  The text is thus
-    shuffled once, spread evenly by delivery id.
+    One aggregate keeps each line's earliest delivery.  Copies of a line combine
+    before the shuffle, however many there are, and every text moves once, to
+    where all later aggregates by review find it.
     """
-    valid = raw.where(F.col("label_dir").isin(*LABEL_DIRS))
-    doc_id = review_line_doc_id(F.col("file_path"), F.col("line_no"))
-    firsts = (valid.select(doc_id.alias("doc_id"), "line_id", "ingested_at")
-              .groupBy("doc_id")
-              .agg(F.min_by("line_id", F.struct("ingested_at", "line_id")).alias("line_id"),
-                   F.min("ingested_at").alias("first_ingested_at"),
-                   F.count(F.lit(1)).alias("deliveries")))
-    rows = valid.select("line_id", "file_path", "line_no", "label_dir", "text", "written_at")
-    return rows.join(firsts, "line_id").select(
-        "doc_id", "file_path", "line_no",
-        F.when(F.col("label_dir") == "pos", F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
-        "text", "written_at", "first_ingested_at", "deliveries",
-    )
+    label = F.when(F.col("label_dir") == "pos", F.lit(1.0)).otherwise(F.lit(0.0))
+    row = F.struct("file_path", "line_no", label.alias("label"), "text", "written_at")
+    return (raw.where(F.col("label_dir").isin(*LABEL_DIRS))
+            .groupBy(review_line_doc_id(F.col("file_path"), F.col("line_no")).alias("doc_id"))
+            .agg(F.min_by(row, F.struct("ingested_at", "line_id")).alias("row"),
+                 F.min("ingested_at").alias("first_ingested_at"), F.count(F.lit(1)).alias("deliveries"))
+            .select("doc_id", "row.*", "first_ingested_at", "deliveries"))
 
 
 def read_review_files(raw: DataFrame) -> DataFrame:
