@@ -28,7 +28,7 @@ from tonelab.llm.tables import stored
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 #: Bytes of item text sent to the tasks at once; larger benchmarks are searched in blocks of this size.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 _FILTER_BITS = 22
 
 
