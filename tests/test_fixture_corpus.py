@@ -11,7 +11,7 @@ from tonelab.operators.frequencies import document_frequencies
 from tonelab.operators.naive_bayes import naive_bayes_scores, train_naive_bayes
 from tonelab.operators.svm_sgd import predict_linear, train_svm_sgd
 from tonelab.operators.vectors import pack_vectors
-from tonelab.operators.weighting import tf_idf, tf_log, tf_max_normalized
+from tonelab.operators.weighting import log_or_zero, tf_idf, tf_log, tf_max_normalized
 from tonelab.plans.corpus import Corpus
 
 DOC1 = "train/pos/a.txt#1"
@@ -52,6 +52,11 @@ def test_weighting_schemes(corpus, spark):
     assert big == pytest.approx([0, 0, 9.028019, 15.972277, 0, 0], abs=1e-6)
 
 
+def test_log_or_zero(spark):
+    row = spark.createDataFrame([(0, 1, 3)], "a int, b int, c int").select(*[log_or_zero(F.col(c)) for c in "abc"]).first()
+    assert list(row) == pytest.approx([0, 0, math.log(3)])
+
+
 def _training(corpus):
     docs = corpus.lines.select("doc_id", "label")
     weights = tf_log(corpus.tf, corpus.vocab).join(docs.select("doc_id"), "doc_id", "left_semi")

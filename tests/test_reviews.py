@@ -1,5 +1,8 @@
 import datetime as dt
 
+from tests.fixtures import write_tables
+from tonelab.operators import analysis
+from tonelab.plans.corpus import Corpus
 from tonelab.sources.reviews import read_review_files, read_review_lines
 from tonelab.tables import REVIEW_FILES_SCHEMA, REVIEW_LINES_SCHEMA
 
@@ -31,3 +34,23 @@ def test_review_files_keep_unreadable(spark):
     assert got["test/x (1)/é.txt"]["unreadable"] and got["test/x (1)/é.txt"]["text"] == ""
     assert not got["test/x/empty.txt"]["unreadable"] and got["test/x/empty.txt"]["n_lines"] == 0
     assert got["test/x/two.txt"]["n_lines"] == 2
+
+
+def test_every_corpus_has_its_row(spark, tmp_path):
+    """Also one without any review: its counts are 0, other figures null."""
+    folder = write_tables(spark, str(tmp_path), labelled=[("train/pos/a.txt", 1, "pos", "Good film")])
+    corpus = Corpus(spark, folder)
+    stats = {r.corpus: r for r in analysis.corpus_statistics(corpus.reviews).collect()}
+    assert stats["neg"][1:] == (0, 0, 0, None, None, 0) and stats["pos"].n_tokens == 2
+    coverage = {r.corpus: r for r in analysis.stem_table_coverage(corpus.reviews, corpus.stems).collect()}
+    assert coverage["neg"][1:] == (0, 0, 0, 0, 0, None, 0) and coverage["pos"].kept == 2
+    words = {r.corpus: r.distinct_words for r in analysis.approx_distinct_words(corpus.reviews).collect()}
+    assert words["neg"] == 0 and words["pos"] == 2 and set(words) == {"pos", "neg", "test", "all"}
+    lengths = {(r.corpus, r.q): r.tokens for r in analysis.approx_review_length_quantiles(corpus.reviews).collect()}
+    assert len(lengths) == 9 and lengths["neg", 0.5] is None and lengths["pos", 0.5] == 2
+
+
+def test_labels_are_read_without_texts(spark, tmp_path):
+    corpus = Corpus(spark, write_tables(spark, str(tmp_path)))
+    assert "text" not in corpus.labels._jdf.queryExecution().executedPlan().toString()
+    assert set(corpus.labels.collect()) == set(corpus.lines.select("doc_id", "label").collect())

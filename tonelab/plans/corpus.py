@@ -33,6 +33,11 @@ class Corpus:
         """Labelled reviews, redeliveries collapsed."""
         return read_review_lines(self.tables.review_lines)
 
+    @cached_property
+    def labels(self) -> DataFrame:
+        """``(doc_id, label)`` of the labelled reviews, read without their texts."""
+        return read_review_lines(self.tables.review_lines, ("label",)).select("doc_id", "label")
+
     @cached_property
     def files(self) -> DataFrame:
         """Unlabelled review files."""
@@ -75,7 +80,7 @@ class Corpus:
     @cached_property
     def n_reviews(self) -> int:
         """Number of all reviews, labelled and unlabelled."""
-        return int(self.lines.count() + self.files.count())
+        return int(self.labels.count() + self.files.count())
 
     def token_rows(self, reviews: DataFrame | None = None, without_stop_words: bool = False) -> DataFrame:
         rows = tokenize(self.reviews if reviews is None else reviews)
@@ -127,6 +132,10 @@ class TextFolder(Corpus):
     def lines(self) -> DataFrame:
         return read_labelled_lines(self.spark, self.folder)
 
+    @cached_property
+    def labels(self) -> DataFrame:
+        return self.lines.select("doc_id", "label")
+
     @cached_property
     def files(self) -> DataFrame:
         return read_whole_files(self.spark, self.folder)

@@ -32,7 +32,7 @@ def scheme_weights(corpus: Corpus, scheme: str, reviews: DataFrame | None = None
 
 def labelled_split(corpus: Corpus, seed: int = 11, fraction: float = 0.6) -> DataFrame:
     """``(doc_id, label, part)`` of every labelled review."""
-    return with_part(corpus.lines.select("doc_id", "label"), seed, fraction)
+    return with_part(corpus.labels, seed, fraction)
 
 
 def restrict(weights: DataFrame, docs: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from tonelab.plans.features import scheme_weights
 from tonelab.session import materialised, scratch_path
 from tonelab.sources import lexicon as lexicon_source
 from tonelab.sources import side_files
-from tonelab.sources.reviews import review_line_rejects, unreadable_files
+from tonelab.sources.reviews import read_review_lines, review_line_rejects, unreadable_files
 from tonelab.sources.sinks import write_pairs, write_predictions, write_words
 
 MODES = ("evaluate", "predict", "predict_corpus_df")
@@ -185,5 +185,6 @@ def tuning_job(corpus: Corpus, output: str | None = None, folds: int = 5, seed:
 def backtest_report(corpus: Corpus) -> DataFrame:
     """Accuracy on each month's reviews of a naive Bayes model trained on all earlier months."""
     month = F.date_format("written_at", "yyyy-MM")
-    docs = materialised(corpus.lines.where("written_at is not null").select("doc_id", "label", month.alias("month")), "months")
+    dated = read_review_lines(corpus.tables.review_lines, ("label", "written_at"))
+    docs = materialised(dated.where("written_at is not null").select("doc_id", "label", month.alias("month")), "months")
     return backtest(materialised(scheme_weights(corpus, "log", corpus.labelled), "weights"), docs, corpus.n_terms)

@@ -27,7 +27,7 @@ class FullFit:
         self.corpus = corpus
         self.scheme = scheme
         self.weights = materialised(scheme_weights(corpus, scheme, check_missing=check_missing), "weights")
-        self.train = corpus.lines.select("doc_id", "label")
+        self.train = materialised(corpus.labels, "labels")
         self.files = corpus.files.select("doc_id")
 
     @property

@@ -253,7 +253,7 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 # Split, models and evaluation
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
-    return split_of(_corpus(spark, folder).lines)
+    return split_of(_corpus(spark, folder).labels)
 
 
 def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,15 +30,16 @@ def review_line_rejects(raw: DataFrame) -> DataFrame:
     return raw.where(~F.coalesce(F.col("label_dir").isin(*LABEL_DIRS), F.lit(False)))
 
 
-def read_review_lines(raw: DataFrame) -> DataFrame:
+def read_review_lines(raw: DataFrame, fields: tuple[str, ...] = ("file_path", "line_no", "label", "text", "written_at")) -> DataFrame:
     """One row per distinct (file_path, line_no) with its label and delivery summary.
 
     One aggregate keeps each line's earliest delivery.  Copies of a line combine
     before the shuffle, however many there are, and every text moves once, to
-    where all later aggregates by review find it.
+    where all later aggregates by review find it.  With fewer ``fields``, only
+    the columns behind them are read and moved.
     """
     label = F.when(F.col("label_dir") == "pos", F.lit(1.0)).otherwise(F.lit(0.0))
-    row = F.struct("file_path", "line_no", label.alias("label"), "text", "written_at")
+    row = F.struct(*[label.alias("label") if f == "label" else F.col(f) for f in fields])
     return (raw.where(F.col("label_dir").isin(*LABEL_DIRS))
             .groupBy(review_line_doc_id(F.col("file_path"), F.col("line_no")).alias("doc_id"))
             .agg(F.min_by(row, F.struct("ingested_at", "line_id")).alias("row"),

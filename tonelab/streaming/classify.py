@@ -35,7 +35,7 @@ def store_model(corpus: Corpus, path: str) -> str:
     name = read_marker(spark, marker)
     if name is None:
         name = uuid.uuid4().hex
-        train = corpus.lines.select("doc_id", "label")
+        train = corpus.labels
         weights = restrict(scheme_weights(corpus, "log", corpus.labelled), train)
         model = train_naive_bayes(weights, train, corpus.vocab, corpus.n_terms)
         for part, table in (("table", model.table), ("class_stats", model.class_stats), ("vocab", corpus.vocab),
