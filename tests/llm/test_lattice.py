@@ -71,3 +71,9 @@ def test_nothing_to_learn_from(spark, vocabulary):
     assert found[0].n_known == found[1].n_known == found[0].train_tokens == 0
     assert found[0].score < found[1].score < 0
     assert lattice.score_texts(rows.limit(0), F.lit(True), vocabulary).count() == 0
+
+
+def test_ids_of_any_type(spark, vocabulary):
+    rows = documents(spark, ["a b", None]).withColumn("doc_id", F.col("doc_id").cast("decimal(9,2)"))
+    assert lattice.score_texts(rows, F.lit(True), vocabulary).select("doc_id").dtypes == [("doc_id", "decimal(9,2)")]
+    assert lattice.score_texts(rows, F.lit(True), vocabulary).count() == 2

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tonelab.llm import kernels
 from tonelab.llm.tables import stored
@@ -197,6 +198,8 @@ def _counted(docs: DataFrame, learn: Column, id_type: str, block_bytes: int) ->
     schema = (f"block long, doc_id {id_type}, learn boolean, words binary, times binary, "
               "vocabulary array<binary>, counts array<long>")
 
+    pa_type = to_arrow_type(docs.schema["doc_id"].dataType)
+
     def finish(block: int, rows: list, index: dict) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(index), np.int64)
         for _, learned, words, times in rows:
@@ -212,8 +215,6 @@ def _counted(docs: DataFrame, learn: Column, id_type: str, block_bytes: int) ->
              pa.array([r[3].tobytes() for r in rows] + [None], pa.binary()), *lists],
             names=["block", "doc_id", "learn", "words", "times", "vocabulary", "counts"])
 
-    pa_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         rows, size, index = [], 0, defaultdict()
