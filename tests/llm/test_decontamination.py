@@ -41,3 +41,17 @@ def test_leaking_documents_go_and_others_stay(spark):
     assert {r.doc_id for r in kept.collect()} == {2, None, 4} and kept.count() == 3
     assert decontamination.drop_leaking(rows, _items(spark, [None])).count() == 6
     assert decontamination.drop_leaking(rows.limit(0), _items(spark, [item])).count() == 0
+
+
+def test_copies_of_an_item_do_not_enlarge_a_block(spark, monkeypatch):
+    sketch, blocks = decontamination._sketch, []
+
+    def measured(rows, *args):
+        blocks.append(sum(len(r.text) for r in rows))
+        return sketch(rows, *args)
+
+    monkeypatch.setattr(decontamination, "_sketch", measured)
+    item = "the quick brown fox jumps over the lazy dog"
+    found = decontamination.find_leaks(documents(spark, ["clean", f"well {item}"]), _items(spark, [item] * 50), block_bytes=100)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, i, 1.0) for i in range(50)]
+    assert max(blocks) <= 100

@@ -27,7 +27,7 @@ from tonelab.llm.tables import stored
 #: Words per shingle and the least share of an item's distinct shingles that counts as contained.
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-#: Bytes of item text sent to the tasks at once; larger benchmarks are searched in blocks of this size.
+#: Bytes of distinct item text sent to the tasks at once; larger benchmarks are searched in blocks of this size.
 BLOCK_BYTES = 4 << 20
 _FILTER_BITS = 22
 
@@ -59,7 +59,7 @@ def _hashes(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.n
 
 
 def _sketch(rows: list, size: int, containment: float) -> _Sketches | None:
-    """Sketches of ``(item_id, text)`` rows, made size class by size class; items without a shingle are left out."""
+    """Sketches of ``(digest, text)`` rows, made size class by size class; items without a shingle are left out."""
     shingles = [frozenset(_shingles((r[1] or "").encode("utf-8", "surrogatepass"), size)) for r in rows]
     of_item: dict[int, set[int]] = {}
     for first, hashes, row in _hashes(pa.array([r[1] or "" for r in rows], pa.string()), size):
@@ -81,7 +81,7 @@ def _sketch(rows: list, size: int, containment: float) -> _Sketches | None:
     return _Sketches([r[0] for r in rows], shingles, hashes, np.array([i for _, i in pairs]), member)
 
 
-def _search(docs: DataFrame, items: _Sketches, id_types: tuple[str, str], size: int, containment: float) -> DataFrame:
+def _search(docs: DataFrame, items: _Sketches, size: int, containment: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +105,29 @@ def _search(docs: DataFrame, items: _Sketches, id_types: tuple[str, str], size:
             if found:
                 rows, ids, shares = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(ids), pa.array(shares)],
-                                                 names=["doc_id", "item_id", "containment"])
+                                                 names=["doc_id", "digest", "containment"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_types[0]}, item_id {id_types[1]}, containment double")
+    return docs.select("doc_id", "text").mapInArrow(run, _found_schema(docs))
+
+
+def _found_schema(docs: DataFrame) -> str:
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest string, containment double"
+
+
+def _find_texts(docs: DataFrame, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                containment: float = MIN_CONTAINMENT, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``(doc_id, digest, containment)`` for every item text contained in a document, however many items share it."""
+    texts = benchmark.where("text is not null").select(F.sha2("text", 256).alias("digest"), "text").distinct()
+    texts = stored(texts, "item-texts")
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = total // block_bytes + 1
+    found = docs.sparkSession.createDataFrame([], _found_schema(docs))
+    for nth in range(blocks):
+        rows = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == nth).collect()
+        sketches = _sketch(rows, shingle_words, containment)
+        if sketches:
+            found = found.union(_search(docs, sketches, shingle_words, containment))
+    return found
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -117,25 +136,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = SHING
 
     Words are compared with ASCII letters lower-cased.  Null and empty texts,
     and items of fewer than ``shingle_words`` words, contain and match nothing.
-    Documents are read once per ``block_bytes`` of benchmark text, and their
-    texts are never shuffled.  Repeated rows give repeated results.
+    Documents are read once per ``block_bytes`` of distinct benchmark text, and
+    their texts are never shuffled.  Repeated rows give repeated results.
     """
-    id_types = (docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString())
-    items = benchmark.where("text is not null").select("item_id", "text")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // block_bytes + 1
-    found = docs.sparkSession.createDataFrame([], f"doc_id {id_types[0]}, item_id {id_types[1]}, containment double")
-    for nth in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == nth).collect()
-        sketches = _sketch(rows, shingle_words, containment)
-        if sketches:
-            found = found.union(_search(docs, sketches, id_types, shingle_words, containment))
-    return found
+    found = _find_texts(docs, benchmark, shingle_words, containment, block_bytes)
+    items = benchmark.select(F.sha2("text", 256).alias("digest"), "item_id")
+    return found.join(items, "digest").select("doc_id", "item_id", "containment")
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leave out every document that contains a benchmark item; the others keep all their columns."""
     keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
     renamed = keyed.select(F.col("_row_key").alias("doc_id"), "text")
-    leaking = stored(find_leaks(renamed, benchmark).select(F.col("doc_id").alias("_row_key")).distinct(), "leaking")
+    leaking = stored(_find_texts(renamed, benchmark).select(F.col("doc_id").alias("_row_key")).distinct(), "leaking")
     return keyed.join(leaking, "_row_key", "left_anti").drop("_row_key")
