@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents
-from tonelab.llm.repeats import remove_repeats
+from tonelab.llm.repeats import _RANGE, _judged, remove_repeats
 
 
 def _expected(texts, window):
@@ -49,3 +49,9 @@ def test_repeated_rows_and_repeated_ids(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_text_goes_only_if_both_hashes_agree(spark):
+    hashes = [(1, 8), (1, 9), (2, 9), (2, 7), (3, 6), (3, 6)]  # core and cover; cover 9 is a collision
+    ranges = spark.createDataFrame([(key, 0, 0, 0, 1, *pair) for key, pair in enumerate(hashes)], _RANGE)
+    assert {r.key for r in _judged(ranges, "collision").where("repeated").collect()} == {4, 5}

@@ -3,22 +3,22 @@
 A byte goes if it lies in a string of ``WINDOW`` bytes that also starts
 somewhere else.  A suffix array would put equal strings side by side, but
 sorting every suffix of a large corpus costs far more than finding the few that
-matter, so the sort covers sampled suffixes and hash search does the rest:
+matter, so no suffix is sorted; equal strings meet by grouping their hashes:
 
 1. Every window of the corpus chooses one seed, the run of ``SEED`` bytes with
    the least hash in it.  Equal windows choose equal seeds, so windows are
-   compared through the suffixes that start at seeds, about one in a hundred.
-2. Suffixes are compared by polynomial prefix hashes, in constant time at any
-   length.  For a range of windows around a seed, the string that all of them
-   share (the core) and the string that covers them all (the cover) are looked
-   up in the sorted hashes of the corpus: a core found once means that no window
-   of the range repeats, a cover found twice that all do.
-3. What is left straddles the end of a common extension.  It is cut into smaller
+   compared in ranges that share a seed, about one in a hundred bytes.
+2. For a range of windows around a seed, the string that all of them share (the
+   core) and the string that covers them all (the cover) are hashed, and equal
+   hashes are counted over the corpus: a core found once means that no window of
+   the range repeats, a cover found twice that all do.
+3. What is left straddles the end of a common string.  It is cut into smaller
    ranges and searched again until single windows remain, like a binary search
    with more than two branches.
 
-Covers are compared by a second, independent hash of their bytes, so that a
-collision of polynomial hashes cannot remove text.
+Bytes are not compared.  Cores have a polynomial hash and covers an independent
+one, and both must agree before text is removed; equal covers have equal cores,
+so this loses no match.
 """
 
 from __future__ import annotations
@@ -145,9 +145,10 @@ def _judged(ranges: DataFrame, name: str) -> DataFrame:
     cores = stored(ranges.groupBy("core").agg(F.sum("weight").alias("n"), F.min("weight").alias("least"))
                    .where("n > 1 and least = 1").select("core"), f"{name}-cores")
     live = stored(ranges.join(cores, "core", "left_semi"), f"{name}-live")
-    covers = stored(live.groupBy("cover").agg(F.sum("weight").alias("n"), F.min(F.struct("key", "first")).alias("witness"))
+    covers = stored(live.groupBy("core", "cover")
+                    .agg(F.sum("weight").alias("n"), F.min(F.struct("key", "first")).alias("witness"))
                     .where("n > 1").drop("n"), f"{name}-covers")
-    judged = live.join(covers, "cover", "left")
+    judged = live.join(covers, ["core", "cover"], "left")
     return stored(judged.select("key", "at", "first", "last", "weight", F.col("witness").isNotNull().alias("repeated"),
                                 (F.struct("key", "first") == F.col("witness")).alias("is_witness")), f"{name}-judged")
 
