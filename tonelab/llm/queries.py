@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonelab.llm import decontamination, langid, lattice, mixing, pii, quality, repeats, sharding, simhash, warc
+from tonelab.llm import (decontamination, filter_audit, langid, lattice, mixing, pii, quality, repeats, sharding, simhash,
+                         url_rules, warc)
 from tonelab.llm.tables import read_table
 from tonelab.session import scratch_path
 
 #: Number of shards of the published corpus.
 SHARDS = 40
+#: The crawl's URL policy: ``(host, path, verdict)``.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +97,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses to passages that occur more than once, and a digest of what remains."""
     return repeats.remove_repeats(read_table(spark, folder, "documents"), lambda kept: [F.sha2(kept, 256).alias("kept_sha256")])
+
+
+def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL policy allows or blocks every page, and the rule that decides."""
+    rules = spark.createDataFrame(URL_RULES, url_rules.RULE_SCHEMA)
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What every filter removes from each language, alone and after the others, in all orders."""
+    outcomes = filter_audit.filter_outcomes(read_table(spark, folder, "documents"))
+    return filter_audit.replay_orders(outcomes, read_table(spark, folder, "labels"))
