@@ -67,16 +67,30 @@ def test_audit_matches_filtering_in_every_order(spark):
 
 def test_dictionary_gives_every_word_its_own_code(spark):
     docs = documents(spark, [*ODD_TEXTS, "a b c d e f", "f g h i j"])
-    words, seed = filter_audit.build_dictionary(docs, bits=9)
-    rows = words.collect()
+    _, words, seed = filter_audit.encode_corpus(docs, bits=9)
+    rows = words.distinct().collect()
     assert sorted(bytes(r.word).decode() for r in rows) == sorted({w for r in docs.collect() for w in _words(r.text) if w})
     assert len({r.code for r in rows}) == len(rows)
     code = {bytes(r.word): r.code for r in rows}
-    (shard,) = filter_audit.matrix_shards(iter([b"a b a", b"", b"c\tb"]), seed, bits=9)
+    (shard,) = filter_audit.matrix_shards([b"a b a", b"", b"c\tb"], filter_audit.Encoder(seed, 9))
     assert shard.row_sums().tolist() == [3, 0, 2] and shard.nonzeros().tolist() == [2, 0, 2]
     assert shard.codes.tolist() == [code[b"a"], code[b"b"], code[b"c"], code[b"b"]] and shard.counts.tolist() == [2, 1, 1, 1]
 
 
+def test_codes_survive_a_full_memory(monkeypatch):
+    monkeypatch.setattr(filter_audit, "KNOWN_WORDS", 3)
+    encoder = filter_audit.Encoder(0, 64)
+    texts = [b"a b c d", b"a e", b"f a b", b"c d"]
+    shards, new = [], {}
+    for text in texts:
+        shards += filter_audit.matrix_shards([text], encoder)
+        new |= encoder.take_new()
+    fresh = filter_audit.Encoder(0, 64)
+    fresh.learn({w for t in texts for w in t.split()})
+    assert [s.codes.tolist() for s in shards] == [[fresh.codes[w] for w in t.split()] for t in texts]
+    assert new == fresh.codes
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["a"]).limit(0)
     outcomes = filter_audit.filter_outcomes(docs)

@@ -14,8 +14,9 @@ that no two words share one; should they, another seed is taken.
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
 from itertools import count, permutations
 
@@ -42,32 +43,25 @@ _CAPITALS = bytes(range(65, 91))
 _CONTINUATIONS = bytes(range(0x80, 0xC0))
 
 
-def _code(word: bytes, seed: int, bits: int) -> int:
-    return xxhash.xxh64_intdigest(word, seed) >> (64 - bits)
+class Encoder:
+    """Gives words their codes and remembers which words the dictionary has yet to hear of."""
 
+    def __init__(self, seed: int, bits: int):
+        self.seed, self.shift = seed, 64 - bits
+        self.codes: dict[bytes, int] = {}
+        self.new: dict[bytes, int] = {}
 
-def _dictionary(docs: DataFrame, seed: int, bits: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
-        for batch in batches:
-            new: set[bytes] = set()
-            for text in batch.column(0):
-                new.update((text.as_py() or "").encode("utf-8", "surrogatepass").split())
-            new -= seen
-            seen = seen | new if len(seen) < KNOWN_WORDS else new
-            words = list(new)
-            codes = np.fromiter((_code(w, seed, bits) for w in words), np.uint64, len(words))
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(words, pa.binary())], names=["code", "word"])
-
-    return docs.select("text").mapInArrow(run, "code long, word binary").repartition("code").distinct()
+    def learn(self, words: Set[bytes]) -> None:
+        """Make sure that all of ``words`` have their codes at hand."""
+        if len(self.codes) > KNOWN_WORDS:
+            self.codes.clear()
+        found = {w: xxhash.xxh64_intdigest(w, self.seed) >> self.shift for w in words - self.codes.keys()}
+        self.codes.update(found)
+        self.new.update(found)
 
-
-def build_dictionary(docs: DataFrame, bits: int = 64) -> tuple[DataFrame, int]:
-    """``(code, word)`` for every word of the corpus, no code twice, and the seed that gave the codes."""
-    for seed in count():
-        words = stored(_dictionary(docs, seed, bits), "dictionary")
-        if words.groupBy("code").count().where("count > 1").isEmpty():
-            return words, seed
+    def take_new(self) -> dict[bytes, int]:
+        new, self.new = self.new, {}
+        return new
 
 
 @dataclass(frozen=True)
@@ -85,34 +79,25 @@ class Shard:
         return np.diff(self.indptr)
 
 
-def matrix_shards(texts: Iterator[bytes], seed: int, bits: int = 64) -> Iterator[Shard]:
+def matrix_shards(texts: list[bytes], encoder: Encoder) -> Iterator[Shard]:
     """The matrix of ``texts``, in order, in shards of about ``SHARD_NONZEROS`` entries."""
-    codes_of: dict[bytes, int] = {}
     indptr, codes, counts = [0], [], []
-    for text in texts:
-        row: Counter[int] = Counter()
-        for word, times in Counter(text.split()).items():
-            code = codes_of.get(word)
-            if code is None:
-                if len(codes_of) >= KNOWN_WORDS:
-                    codes_of.clear()
-                code = codes_of[word] = _code(word, seed, bits)
-            row[code] += times
-        codes.extend(row)
+    for nth, text in enumerate(texts, 1):
+        row = Counter(text.split())
+        if not row.keys() <= encoder.codes.keys():
+            encoder.learn(row.keys())
+        codes.extend(map(encoder.codes.get, row))
         counts.extend(row.values())
         indptr.append(len(codes))
-        if len(codes) >= SHARD_NONZEROS:
+        if len(codes) >= SHARD_NONZEROS or nth == len(texts):
             yield Shard(np.array(indptr), np.array(codes, np.uint64), np.array(counts, np.int64))
             indptr, codes, counts = [0], [], []
-    if len(indptr) > 1:
-        yield Shard(np.array(indptr), np.array(codes, np.uint64), np.array(counts, np.int64))
 
 
-def _text_outcomes(texts: list[bytes], seed: int) -> np.ndarray:
+def _text_outcomes(texts: list[bytes], encoder: Encoder) -> np.ndarray:
     """Failed filters of each text as bits, for those that look at the text alone."""
-    shards = list(matrix_shards(iter(texts), seed))
-    words = np.concatenate([s.row_sums() for s in shards])
-    distinct = np.concatenate([s.nonzeros() for s in shards])
+    figures = [(s.row_sums(), s.nonzeros()) for s in matrix_shards(texts, encoder)]
+    words, distinct = (np.concatenate(f) for f in zip(*figures, strict=True))
     capitals = np.array([len(t) - len(t.translate(None, _CAPITALS)) for t in texts])
     points = np.array([len(t.translate(None, _CONTINUATIONS)) for t in texts])
     symbols = np.array([len(t.translate(None, SYMBOLS)) < len(t) for t in texts])
@@ -120,26 +105,53 @@ def _text_outcomes(texts: list[bytes], seed: int) -> np.ndarray:
     return sum(f.astype(np.int32) << i for i, f in enumerate(failed))
 
 
-def filter_outcomes(docs: DataFrame, part: str = "lang") -> DataFrame:
-    """``(doc_id, part, failed)`` per document; bit i of ``failed`` is set if filter i of ``FILTERS`` would remove it.
-
-    A null text counts as empty and a null part as the empty string.  A document
-    without an id is nobody's copy.  Repeated rows come back repeated.
-    """
-    seed = build_dictionary(docs)[1]
+def _encoded(docs: DataFrame, part: str, seed: int, bits: int) -> DataFrame:
+    """Per document a row with ``doc_id``, ``part``, ``digest`` and ``failed``, and per new word one with ``code`` and ``word``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "part", "digest", "failed", "code", "word"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(seed, bits)
         for batch in batches:
-            if batch.num_rows:
-                texts = [t.as_py().encode("utf-8", "surrogatepass") for t in batch.column(3)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(_text_outcomes(texts, seed))],
-                                                 names=["doc_id", "part", "digest", "failed"])
+            if not batch.num_rows:
+                continue
+            texts = batch.column(2).cast(pa.large_binary()).to_pylist()
+            failed = _text_outcomes(texts, encoder)
+            digests = pa.array([hashlib.sha256(t).digest() for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], digests, pa.array(failed), pa.nulls(len(texts), pa.int64()),
+                                              pa.nulls(len(texts), pa.binary())], names=names)
+            new = encoder.take_new()
+            codes = np.fromiter(new.values(), np.uint64, len(new)).view(np.int64)
+            blank = [pa.nulls(len(new), t) for t in (batch.column(0).type, batch.column(1).type, pa.binary(), pa.int32())]
+            yield pa.RecordBatch.from_arrays([*blank, pa.array(codes), pa.array(list(new), pa.binary())], names=names)
 
-    text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.coalesce(F.col(f"`{part}`").cast("string"), F.lit("")).alias("part"),
-                       F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text"))
-    rows = stored(rows.mapInArrow(run, f"doc_id {id_type}, part string, digest binary, failed int"), "filter-outcomes")
+                       F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInArrow(run, f"doc_id {id_type}, part string, digest binary, failed int, code long, word binary")
+
+
+def encode_corpus(docs: DataFrame, part: str = "lang", bits: int = 64) -> tuple[DataFrame, DataFrame, int]:
+    """Outcomes of the text filters per document, the dictionary ``(code, word)`` behind them, and the seed of its codes.
+
+    The dictionary may repeat an entry.  No code stands for two words: the
+    words behind a code are compared by a second, independent hash.
+    """
+    for seed in count():
+        rows = stored(_encoded(docs, part, seed, bits), "encoded-corpus")
+        words = rows.where("word is not null").select("code", "word")
+        second = F.xxhash64("word")  # seeded with 42, which the loop never gets to
+        shared = words.groupBy("code").agg(F.min(second).alias("least"), F.max(second).alias("most")).where("least < most")
+        if shared.isEmpty():
+            return rows.where("word is null").select("doc_id", "part", "digest", "failed"), words, seed
+
+
+def filter_outcomes(docs: DataFrame, part: str = "lang") -> DataFrame:
+    """``(doc_id, part, failed)`` per document; bit i of ``failed`` is set if filter i of ``FILTERS`` would remove it.
+
+    A null text counts as empty and a null part as the empty string.  A document
+    without an id is nobody's copy.  Repeated rows come back repeated.
+    """
+    rows = encode_corpus(docs, part)[0]
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first")
     copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
     return rows.join(first, "digest", "left").select(
