@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator, Set
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, permutations
 
@@ -51,11 +51,11 @@ class Encoder:
         self.codes: dict[bytes, int] = {}
         self.new: dict[bytes, int] = {}
 
-    def learn(self, words: Set[bytes]) -> None:
+    def learn(self, words: Iterable[bytes]) -> None:
         """Make sure that all of ``words`` have their codes at hand."""
         if len(self.codes) > KNOWN_WORDS:
             self.codes.clear()
-        found = {w: xxhash.xxh64_intdigest(w, self.seed) >> self.shift for w in words - self.codes.keys()}
+        found = {w: xxhash.xxh64_intdigest(w, self.seed) >> self.shift for w in words if w not in self.codes}
         self.codes.update(found)
         self.new.update(found)
 
@@ -85,7 +85,7 @@ def matrix_shards(texts: list[bytes], encoder: Encoder) -> Iterator[Shard]:
     for nth, text in enumerate(texts, 1):
         row = Counter(text.split())
         if not row.keys() <= encoder.codes.keys():
-            encoder.learn(row.keys())
+            encoder.learn(row)
         codes.extend(map(encoder.codes.get, row))
         counts.extend(row.values())
         indptr.append(len(codes))
