@@ -6,9 +6,8 @@ with ``z = 2 * label - 1`` and ``reg = 0.01``.  From step 2 it stops after the
 step where ``norm(w' - w) < tol * max(norm(w'), 1)``, or after ``max_steps``.
 
 Two fitters compute the same weights.  :func:`fit_svm_sgd`, used by the
-jobs, hands the vectors to MLlib's ``SVMWithSGD``, whose loop runs in the JVM
-over a JVM-side cache, so the training set crosses into Python once and not
-at every step.  :func:`train_svm_sgd` runs the same steps itself and records
+jobs, writes the vectors as LIBSVM files, which MLlib's ``SVMWithSGD`` loads,
+caches and loops over in the JVM, so no training row ever becomes a Python object.  :func:`train_svm_sgd` runs the same steps itself and records
 the number of steps and a per-step trace, which MLlib does not report: the
 training vectors are cut once into per-partition CSR blocks (NumPy arrays)
 that stay cached, the current weights (vocabulary-sized) are broadcast, every
@@ -25,9 +24,14 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonelab.session import scratch_path
+from tonelab.sources.libsvm import write_libsvm
+
 # Most training reviews in one block of NumPy arrays.
 BLOCK_ROWS = 65536
 # Training reviews per solver task: each step is one Spark job, so small
@@ -112,18 +116,18 @@ def solver_blocks(vectors: DataFrame, block_rows: int = BLOCK_ROWS):
 def fit_svm_sgd(vectors: DataFrame, n_features: int, max_steps: int = 600, reg: float = 0.01,
                 step_size: float = 1.0, tol: float = 0.001) -> SgdFit:
     """The same fit as :func:`train_svm_sgd`, run by MLlib in the JVM; reports no steps or trace."""
-    from pyspark.mllib.classification import SVMWithSGD
-    from pyspark.mllib.linalg import SparseVector
-    from pyspark.mllib.regression import LabeledPoint
-
-    rows, n = _solver_rows(vectors)
+    n = vectors.count()
     if n == 0 or n_features == 0:
         return SgdFit(np.zeros(n_features, dtype=np.float64), None)
-    size = n_features
-    points = rows.map(lambda r: LabeledPoint(r[0], SparseVector(size, r[1], r[2])))
-    model = SVMWithSGD.train(points, iterations=max_steps, step=step_size, regParam=reg, miniBatchFraction=1.0,
-                             regType="l2", intercept=False, convergenceTol=tol)
-    return SgdFit(model.weights.toArray().astype(np.float64), None)
+    spark, wanted = vectors.sparkSession, -(-n // ROWS_PER_TASK)
+    path = scratch_path(spark, "svm-vectors")
+    write_libsvm(vectors.repartition(wanted), path)
+    jvm, sc = spark.sparkContext._jvm, spark.sparkContext._jsc.sc()
+    points = jvm.org.apache.spark.mllib.util.MLUtils.loadLibSVMFile(sc, path, n_features, wanted).toJavaRDD()
+    start, regularised_by, intercept, validate = DenseVector(np.zeros(n_features)), "l2", False, True
+    weights, _ = callMLlibFunc("trainSVMModelWithSGD", points, max_steps, step_size, reg, 1.0, start, regularised_by,
+                               intercept, validate, tol)
+    return SgdFit(weights.toArray().astype(np.float64), None)
 
 
 def train_svm_sgd(vectors: DataFrame, n_features: int, max_steps: int = 600, reg: float = 0.01,

@@ -66,6 +66,71 @@ def tune_smoothing(weights: DataFrame, docs: DataFrame, n_terms: int, smoothings
                        best.alias("chosen"))
 
 
+def suspects(weights: DataFrame, docs: DataFrame, n_terms: int) -> DataFrame:
+    """``(doc_id, label, certainty)`` of reviews that a model of all other folds labels otherwise.
+
+    ``certainty`` is the distance between the scores of the two classes.
+    Reviews without a term are left out: nothing in them speaks against their label.
+    """
+    own, groups = _sums(weights, docs, "fold")
+    whole = own.groupBy("term_id").agg(F.sum("s0").alias("a0"), F.sum("s1").alias("a1"))
+    folds = Window.partitionBy()  # over one row per fold
+    rest = materialised(groups.select("fold", *[(F.sum(c).over(folds) - F.col(c)).alias(c) for c in ("n0", "n1", "t0", "t1")]),
+                        "other-folds")
+    theta_0, theta_1 = _lift(F.col("a0") - F.col("s0"), F.col("a1") - F.col("s1"), F.col("t0"), F.col("t1"), 1.0, n_terms)
+    thetas = materialised(own.join(whole, "term_id").join(rest, "fold").select(
+        "fold", "term_id", theta_0.alias("theta_0"), theta_1.alias("theta_1")), "fold-thetas")
+    dots = weights.join(docs.select("doc_id", "fold"), "doc_id").join(thetas, ["fold", "term_id"]).groupBy("doc_id").agg(
+        F.sum(F.col("weight") * F.col("theta_0")).alias("d0"), F.sum(F.col("weight") * F.col("theta_1")).alias("d1"))
+    prior_0, prior_1 = _priors(F.col("n0"), F.col("n1"), 1.0)
+    lead = (prior_1 + F.col("d1")) - (prior_0 + F.col("d0"))
+    return (docs.join(rest, "fold").join(dots, "doc_id").select("doc_id", "label", lead.alias("lead"))
+            .where((F.col("lead") > 0) != (F.col("label") == 1.0)).select("doc_id", "label", F.abs("lead").alias("certainty")))
+
+
+#: Shares of the training part on which the learning curve's models are trained.
+SHARES = (0.0625, 0.125, 0.25, 0.5, 1.0)
+
+
+def learning_curve(weights: DataFrame, split: DataFrame, n_terms: int, shares: tuple[float, ...] = SHARES,
+                   fraction: float = 0.6) -> DataFrame:
+    """``(share, n_train, correct, total, accuracy)``: naive Bayes trained on growing shares, tested on the same reviews.
+
+    ``split`` has ``doc_id``, ``label``, the hash ``h`` and ``part``.  Every
+    share holds the ones before, so the sums of each share's new reviews give
+    all models in one pass.
+    """
+    share = F.lit(len(shares))  # test reviews, whose sums enter no model
+    for i in reversed(range(len(shares))):
+        share = F.when(F.col("h") / F.lit(float(2 ** 32)) < F.lit(fraction * shares[i]), i).otherwise(share)
+    new = F.when(F.col("part") == "train", share).otherwise(len(shares))
+    docs = materialised(split.select("doc_id", "label", new.alias("new")), "shares")
+    own, groups = _sums(weights, docs, "new")
+
+    def upto(i: int, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("new") <= i, F.col(name))), F.lit(0))
+
+    totals = groups.agg(*[upto(i, c).alias(f"{c}_{i}") for i in range(len(shares)) for c in ("n0", "n1", "t0", "t1")]).first()
+    thetas = []
+    for i in range(len(shares)):
+        lifts = _lift(upto(i, "s0"), upto(i, "s1"), F.lit(totals[f"t0_{i}"]), F.lit(totals[f"t1_{i}"]), 1.0, n_terms)
+        thetas += [theta.alias(f"theta_{i}_{c}") for c, theta in enumerate(lifts)]
+    thetas = materialised(own.groupBy("term_id").agg(*thetas), "share-thetas")
+    test = docs.where(F.col("new") == len(shares)).select("doc_id", "label")
+    dots = weights.join(test, "doc_id").join(thetas, "term_id").groupBy("doc_id").agg(*[
+        F.sum(F.col("weight") * F.col(f"theta_{i}_{c}")).alias(f"d_{i}_{c}") for i in range(len(shares)) for c in (0, 1)])
+    right = []
+    for i in range(len(shares)):
+        priors = _priors(F.lit(totals[f"n0_{i}"]), F.lit(totals[f"n1_{i}"]), 1.0)
+        score = [p + F.coalesce(F.col(f"d_{i}_{c}"), F.lit(0.0)) for c, p in enumerate(priors)]
+        right.append(F.count_if((score[1] > score[0]) == (F.col("label") == 1.0)).alias(f"c_{i}"))
+    counts = test.join(dots, "doc_id", "left").agg(F.count(F.lit(1)).alias("total"), *right)
+    rows = counts.select("total", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("share"), F.lit(totals[f"n0_{i}"] + totals[f"n1_{i}"]).cast("long").alias("n_train"),
+                 F.col(f"c_{i}").alias("correct")) for i, s in enumerate(shares)])))
+    return rows.select("share", "n_train", "correct", "total", F.try_divide(F.col("correct").cast("double"), "total").alias("accuracy"))
+
+
 def backtest(weights: DataFrame, docs: DataFrame, n_terms: int) -> DataFrame:
     """Label every month's reviews by a model of all earlier months; ``docs`` is ``(doc_id, label, month)``.
 

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonelab.operators.dated import utc_day
 from tonelab.operators.frequencies import document_frequencies, term_frequencies
 from tonelab.operators.tokens import remove_stop_words, stem_terms, tokenize
 from tonelab.operators.vocabulary import build_vocabulary
@@ -38,6 +39,12 @@ class Corpus:
         """``(doc_id, label)`` of the labelled reviews, read without their texts."""
         return read_review_lines(self.tables.review_lines, ("label",)).select("doc_id", "label")
 
+    @cached_property
+    def dated_lines(self) -> DataFrame:
+        """Labelled reviews with ``text`` and the UTC ``day`` they were written on."""
+        lines = read_review_lines(self.tables.review_lines, ("text", "written_at"))
+        return lines.select("doc_id", utc_day(F.col("written_at")).alias("day"), "text")
+
     @cached_property
     def files(self) -> DataFrame:
         """Unlabelled review files."""

@@ -13,6 +13,7 @@ from tonelab.operators.evaluation import accuracy, accuracy_by_length, vote
 from tonelab.operators.linear_svc import train_exact_svm
 from tonelab.operators.linear_models import train_logistic_regression
 from tonelab.operators.naive_bayes import NaiveBayesModel, naive_bayes_scores, train_naive_bayes
+from tonelab.operators.random_forest import predict_random_forest, term_importances, train_random_forest
 from tonelab.operators.svm_sgd import SgdFit, fit_svm_sgd, predict_linear, train_svm_sgd, weights_frame
 from tonelab.operators.vectors import pack_vectors
 from tonelab.plans.corpus import Corpus
@@ -113,6 +114,21 @@ def evaluate_exact_svm(corpus: Corpus, scheme: str = "log", max_steps: int = 600
     return accuracy(preds, ["svm_sgd", "linear_svc"])
 
 
+def evaluate_random_forest(corpus: Corpus, max_steps: int = 600, k: int = 20) -> DataFrame:
+    """Hold-out accuracy of a random forest on stem counts beside the linear models, and the ``k`` stems it relies on most.
+
+    ``top_terms`` is null for the other models.
+    """
+    h = holdout(corpus, "raw")
+    model = train_random_forest(h.train_vectors)
+    found = predict_random_forest(model, pack_vectors(h.test_weights, h.test, corpus.n_terms))
+    best = term_importances(corpus.spark, model).join(corpus.vocab, "term_id").orderBy(F.desc("importance"), "term").limit(k)
+    terms = best.agg(F.array_sort(F.collect_list(F.struct((-F.col("importance")).alias("i"), "term"))).alias("t"))
+    terms = terms.select(F.transform("t", lambda t: F.struct(t["term"].alias("term"), (-t["i"]).alias("importance"))).alias("top_terms"))
+    forest = accuracy(tagged("random_forest", found), ["random_forest"]).join(F.broadcast(terms.withColumn("model", F.lit("random_forest"))), "model")
+    return forest.unionByName(evaluate_models(corpus, max_steps=max_steps), allowMissingColumns=True)
+
+
 def evaluate_svm_tfidf(corpus: Corpus, max_steps: int = 600) -> DataFrame:
     """Hold-out accuracy of the step-wise SVM on corpus TF-IDF features."""
     h = holdout(corpus, "tfidf_corpus")

@@ -11,13 +11,17 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonelab.functions.hashing import holdout_hash
 from tonelab.operators import dictionary, lexicon
+from tonelab.operators.dated import daily_words
 from tonelab.operators.naive_bayes import train_naive_bayes
-from tonelab.operators.validation import backtest, tune_smoothing
+from tonelab.operators.vectors import pack_vectors
+from tonelab.operators.split import holdout_split
+from tonelab.operators.validation import backtest, learning_curve, suspects, tune_smoothing
 from tonelab.operators.weighting import require_doc_frequencies
 from tonelab.plans import evaluate as ev
 from tonelab.plans import predict as pr
@@ -26,6 +30,7 @@ from tonelab.plans.features import scheme_weights
 from tonelab.session import materialised, scratch_path
 from tonelab.sources import lexicon as lexicon_source
 from tonelab.sources import side_files
+from tonelab.sources.libsvm import read_libsvm, write_libsvm
 from tonelab.sources.reviews import read_review_lines, review_line_rejects, unreadable_files
 from tonelab.sources.sinks import write_pairs, write_predictions, write_words
 
@@ -125,6 +130,24 @@ def parse_lexicon_entries(corpus: Corpus, output: str | None = None) -> DataFram
     return corpus.lexicon
 
 
+def read_lexicon_file(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Valid entries of an RDF/XML lexicon; invalid ones and broken XML go to the quarantine."""
+    out = _output(spark, output, "lexicon_file")
+    raw = materialised(lexicon_source.read_lexicon_xml(spark, path), "lexicon-entries")
+    quarantine(raw.where("broken is not null").select("broken"), out, "broken_entries")
+    entries = raw.where("broken is null")
+    quarantine(lexicon_source.lexicon_rejects(entries, "about"), out, "lexicon_entries")
+    return lexicon_source.parse_lexicon(entries, keep=())
+
+
+def vector_export_job(corpus: Corpus, output: str | None = None) -> DataFrame:
+    """Write the labelled reviews' log-count vectors as LIBSVM text files, and read them back."""
+    out = _output(corpus.spark, output, "training_vectors")
+    weights = scheme_weights(corpus, "log", corpus.labelled)
+    write_libsvm(pack_vectors(weights, corpus.labels, corpus.n_terms), os.path.join(out, "vectors"))
+    return read_libsvm(corpus.spark, os.path.join(out, "vectors"))
+
+
 def dictionary_job(corpus: Corpus, output: str | None = None) -> DataFrame:
     """English words present in all three corpora, written one per line."""
     out = _output(corpus.spark, output, "dictionary")
@@ -167,13 +190,18 @@ def prune_job(corpus: Corpus, output: str | None = None, polarity: str | None =
     return pruned
 
 
+def labelled_folds(corpus: Corpus, folds: int, seed: int) -> DataFrame:
+    """``(doc_id, label, fold)``; equal texts share a fold."""
+    return corpus.lines.select("doc_id", "label", (holdout_hash(F.col("text"), seed) % folds).alias("fold"))
+
+
 def tuning_job(corpus: Corpus, output: str | None = None, folds: int = 5, seed: int = 11) -> DataFrame:
     """Choose the naive Bayes smoothing by cross-validation and write the model trained with it on all reviews.
 
     Equal texts share a fold, so no copy of a test review is trained on.
     """
     out = _output(corpus.spark, output, "naive_bayes")
-    docs = materialised(corpus.lines.select("doc_id", "label", (holdout_hash(F.col("text"), seed) % folds).alias("fold")), "folds")
+    docs = materialised(labelled_folds(corpus, folds, seed), "folds")
     weights = materialised(scheme_weights(corpus, "log", corpus.labelled), "weights")
     report = materialised(tune_smoothing(weights, docs, corpus.n_terms), "smoothings")
     chosen = report.where("chosen").first().smoothing
@@ -182,6 +210,50 @@ def tuning_job(corpus: Corpus, output: str | None = None, folds: int = 5, seed:
     return report
 
 
+def scoring_model_job(corpus: Corpus, output: str | None = None, max_steps: int = 600) -> DataFrame:
+    """Train the predict job's SVM, calibrate it on hand-labelled files, save it, and label files from the saved model.
+
+    The model is an ML pipeline: :class:`ReviewScorer`, then an isotonic
+    regression of the hand-given labels on the margin.  Without a file labelled
+    by hand there is no second stage and the probability is null.
+    """
+    out = _output(corpus.spark, output, "scoring_model")
+    stages = pr.scoring_stages(corpus, max_steps)
+    PipelineModel(stages).save(os.path.join(out, "model"))
+    return label_with_saved_model(corpus.spark, os.path.join(out, "model"), corpus.files)
+
+
+def label_with_saved_model(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
+    """``(doc_id, margin, prediction, probability)`` of ``files (doc_id, text)`` from a saved model alone."""
+    scored = PipelineModel.load(path).transform(files.select("doc_id", "text"))
+    if "probability" not in scored.columns:
+        scored = scored.withColumn("probability", F.lit(None).cast("double"))
+    return scored.select("doc_id", "margin", "prediction", "probability")
+
+
+def suspects_report(corpus: Corpus, folds: int = 5, seed: int = 11) -> DataFrame:
+    """Labelled reviews that a model trained on the other folds labels otherwise, with its certainty."""
+    docs = materialised(labelled_folds(corpus, folds, seed), "folds")
+    weights = materialised(scheme_weights(corpus, "log", corpus.labelled), "weights")
+    found = suspects(weights, docs, corpus.n_terms)
+    return found.join(corpus.lines.select("doc_id", "text"), "doc_id").select("doc_id", "label", "text", "certainty")
+
+
+def learning_curve_report(corpus: Corpus) -> DataFrame:
+    """Hold-out accuracy of naive Bayes trained on growing shares of the training part."""
+    return learning_curve(materialised(scheme_weights(corpus, "log", corpus.labelled), "weights"), holdout_split(corpus.labels), corpus.n_terms)
+
+
+def daily_words_job(corpus: Corpus, output: str | None = None) -> DataFrame:
+    """Write and return one summary per day: its reviews and a mergeable sketch of its words.
+
+    ``words_between`` and ``recent_vocabulary`` answer for any span of days from this table alone.
+    """
+    out = _output(corpus.spark, output, "daily_words")
+    daily_words(corpus.dated_lines).write.mode("errorifexists").parquet(os.path.join(out, "days"))
+    return corpus.spark.read.parquet(os.path.join(out, "days"))
+
+
 def backtest_report(corpus: Corpus) -> DataFrame:
     """Accuracy on each month's reviews of a naive Bayes model trained on all earlier months."""
     month = F.date_format("written_at", "yyyy-MM")

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonelab.operators.evaluation import agreement, vote
 from tonelab.operators.linear_models import train_logistic_regression
 from tonelab.operators.naive_bayes import naive_bayes_scores, train_naive_bayes
+from tonelab.operators.review_scorer import ReviewScorer
 from tonelab.operators.svm_sgd import SgdFit, fit_svm_sgd, predict_linear, train_svm_sgd, weights_frame
 from tonelab.operators.validation import binary_report
 from tonelab.operators.vectors import pack_vectors
+from tonelab.operators.weighting import DEFAULT_CORPUS_SIZE, idf_table
 from tonelab.plans.corpus import Corpus
 from tonelab.plans.features import restrict, scheme_weights
 from tonelab.session import materialised
@@ -120,6 +123,26 @@ def explain_predictions(corpus: Corpus, k: int = 5, max_steps: int = 600) -> Dat
             .select("doc_id", "rank", "prediction", "term", "tf", "contribution"))
 
 
+def scoring_stages(corpus: Corpus, max_steps: int = 600) -> list:
+    """Stages of a pipeline that turns ``(doc_id, text)`` into a label and its probability.
+
+    The SVM is that of the predict job with the full frequency file.  Where
+    review files carry hand-given labels, an isotonic regression of these on
+    the margin gives the probability.
+    """
+    labelled = corpus.tables.labelled_files.where(F.col("label").isin("pos", "neg"))
+    corpus.loaded_doc_frequencies = parse_doc_frequencies(corpus.tables.full_freq_lines)
+    corpus.keep_counts()
+    model = FullFit(corpus, "tfidf").svm(max_steps).weight_table(corpus.spark)
+    scorer = ReviewScorer.from_model(corpus.stems, corpus.vocab, idf_table(corpus.loaded_doc_frequencies, DEFAULT_CORPUS_SIZE), model)
+    scorer.words = materialised(scorer.words, "scorer-words")
+    scored = scorer.transform(labelled.select(F.col("file_path").alias("doc_id"), "text", (F.col("label") == "pos").cast("double").alias("y")))
+    scored = materialised(scored.select("level", "y"), "calibration")
+    if scored.isEmpty():
+        return [scorer]
+    return [scorer, IsotonicRegression(featuresCol="level", labelCol="y", predictionCol="probability").fit(scored)]
+
+
 def evaluate_on_labelled_files(corpus: Corpus, max_steps: int = 600) -> DataFrame:
     """Confusion counts and ratios of the predict job's SVM and of naive Bayes on hand-labelled files."""
     checked = corpus.tables.labelled_files.where(F.col("label").isin("pos", "neg"))

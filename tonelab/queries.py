@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonelab.operators import analysis, dictionary, frequencies, lexicon, vocabulary
+from tonelab.operators import analysis, dated, dictionary, frequencies, lexicon, vocabulary
 from tonelab.operators import tokens as tok
 from tonelab.operators.evaluation import accuracy as accuracy_of
 from tonelab.operators.evaluation import confusion_matrix as confusion_of
@@ -75,6 +75,11 @@ def lexicon_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return lexicon_source.lexicon_rejects(_corpus(spark, folder).tables.lexicon_entries)
 
 
+def export_training_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled reviews' vectors, written as LIBSVM text files and read back from them."""
+    return jobs.vector_export_job(_corpus(spark, folder))
+
+
 def distinct_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return lexicon.distinct_lexicon(_corpus(spark, folder).lexicon)
 
@@ -250,6 +255,17 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return pack_vectors(tf_log_of(c.tf, c.vocab), c.reviews, c.n_terms)
 
 
+def tf_idf_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF of each labelled review by the document frequencies known when it was written."""
+    c = _corpus(spark, folder)
+    return dated.tf_idf_as_of(c.term_frequencies(c.labelled), c.dated_lines.select("doc_id", "day"))
+
+
+def recent_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, about how many distinct words reviewers used in the last 7 and 30 days and so far."""
+    return dated.recent_vocabulary(jobs.daily_words_job(_corpus(spark, folder)))
+
+
 # Split, models and evaluation
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,8 +374,28 @@ def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.backtest_report(_corpus(spark, folder))
 
 
+def find_mislabelled_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled reviews that a model trained without them labels otherwise, for people to check."""
+    return jobs.suspects_report(_corpus(spark, folder))
+
+
+def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How hold-out accuracy grows with the number of training reviews."""
+    return jobs.learning_curve_report(_corpus(spark, folder))
+
+
+def evaluate_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy of a random forest beside the linear models, and its most important stems."""
+    return ev.evaluate_random_forest(_corpus(spark, folder))
+
+
 # Prediction jobs
 
+def classify_with_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Label every review file from a saved model, with the probability that it is positive."""
+    return jobs.scoring_model_job(_corpus(spark, folder))
+
+
 def classify_unlabeled(spark: SparkSession, folder: str) -> DataFrame:
     """The predict job: step-wise SVM on loaded TF-IDF, prediction lines written sorted."""
     return jobs.run(spark, "predict", folder)
@@ -471,3 +507,17 @@ def update_document_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     from tonelab.streaming.frequencies import update_document_frequencies as run
 
     return run(spark, folder)
+
+
+def hourly_sentiment_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and positive share per hour of writing, each hour closing a day after its end."""
+    from tonelab.streaming.sentiment import hourly_sentiment
+
+    return hourly_sentiment(spark, folder)
+
+
+def silent_folder_alarm(spark: SparkSession, folder: str) -> DataFrame:
+    """Test batch folders that received no file for a day."""
+    from tonelab.streaming.silence import silent_folder_alarm as run
+
+    return run(spark, folder)

@@ -6,12 +6,17 @@ joined without separator and read as successive pairs of ``#tag`` matches, so
 one tag yields none and three yield the first two.  An entry with a score that
 is not a decimal number or with a polarity other than exactly ``positive`` or
 ``negative`` is invalid and quarantined with its first failing field.
+
+Entries come as a table or as the RDF/XML file that the lexicon is published in:
+one ``rdf:Description`` per entry, its fields as elements, a ``moodtag`` for
+every tag.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SCORE_FIELDS = ("pleasantness", "attention", "sensitivity", "aptitude", "intensity")
 # Order in which fields are checked; the first failure names the reject.
@@ -53,11 +58,27 @@ def _first_failure():
     return expr
 
 
-def parse_lexicon(raw: DataFrame, paired: bool = True) -> DataFrame:
+def read_lexicon_xml(spark: SparkSession, path: str) -> DataFrame:
+    """Raw entries of an RDF/XML lexicon: ``about``, the fields as text, ``moodtags``, and ``broken``.
+
+    Large files are read in parts.  White space in elements is kept, a missing
+    element is null, and ``broken`` holds the text of an entry that is not
+    well-formed XML.
+    """
+    fields = ["text", *SCORE_FIELDS, "polarity"]
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("_rdf:about", *fields, "broken")]
+                          + [T.StructField("moodtag", T.ArrayType(T.StringType()))])
+    entries = (spark.read.format("xml").schema(schema)
+               .options(rowTag="rdf:Description", attributePrefix="_", ignoreSurroundingSpaces=False, columnNameOfCorruptRecord="broken")
+               .load(path))
+    return entries.select(F.col("`_rdf:about`").alias("about"), *fields, F.col("moodtag").alias("moodtags"), "broken")
+
+
+def parse_lexicon(raw: DataFrame, paired: bool = True, keep: tuple[str, ...] = ("entry_id",)) -> DataFrame:
     """Valid entries with float scores, paired mood tags and the polarity string."""
     valid = raw.where(_first_failure().isNull())
     return valid.select(
-        "entry_id", "text",
+        *keep, "text",
         *[parse_score(F.col(f)).alias(f) for f in ("pleasantness", "attention", "sensitivity", "aptitude")],
         paired_mood_tags(F.col("moodtags"), paired).alias("mood_tags"),
         "polarity",
@@ -65,8 +86,8 @@ def parse_lexicon(raw: DataFrame, paired: bool = True) -> DataFrame:
     )
 
 
-def lexicon_rejects(raw: DataFrame) -> DataFrame:
+def lexicon_rejects(raw: DataFrame, key: str = "entry_id") -> DataFrame:
     """Invalid entries with the first failing field and its raw value."""
     failed = raw.withColumn("field", _first_failure()).where(F.col("field").isNotNull())
     value = F.coalesce(*[F.when(F.col("field") == f, F.col(f)) for f in CHECK_ORDER])
-    return failed.select("entry_id", "text", "field", value.alias("value"))
+    return failed.select(key, "text", "field", value.alias("value"))
