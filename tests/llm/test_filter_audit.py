@@ -74,7 +74,8 @@ def test_dictionary_gives_every_word_its_own_code(spark):
     code = {bytes(r.word): r.code for r in rows}
     (shard,) = filter_audit.matrix_shards([b"a b a", b"", b"c\tb"], filter_audit.Encoder(seed, 9))
     assert shard.row_sums().tolist() == [3, 0, 2] and shard.nonzeros().tolist() == [2, 0, 2]
-    assert shard.codes.tolist() == [code[b"a"], code[b"b"], code[b"c"], code[b"b"]] and shard.counts.tolist() == [2, 1, 1, 1]
+    entries = list(zip(shard.codes.tolist(), shard.counts.tolist(), strict=True))
+    assert entries == sorted([(code[b"a"], 2), (code[b"b"], 1)]) + sorted([(code[b"b"], 1), (code[b"c"], 1)])
 
 
 def test_codes_survive_a_full_memory(monkeypatch):
@@ -86,9 +87,8 @@ def test_codes_survive_a_full_memory(monkeypatch):
         shards += filter_audit.matrix_shards([text], encoder)
         new |= encoder.take_new()
     fresh = filter_audit.Encoder(0, 64)
-    fresh.learn({w for t in texts for w in t.split()})
-    assert [s.codes.tolist() for s in shards] == [[fresh.codes[w] for w in t.split()] for t in texts]
-    assert new == fresh.codes
+    assert [s.codes.tolist() for s in shards] == [sorted(fresh[w] for w in t.split()) for t in texts]
+    assert new == fresh
 
 
 def test_empty_tables(spark):

@@ -33,8 +33,9 @@ def test_texts_without_letters_are_unknown(spark):
     letters = {i for i, t in enumerate(ODD_TEXTS) if any(c.isalpha() for c in t or "")}
     assert {i for i, r in found.items() if r.lang_pred != langid.UNKNOWN} == letters
     assert all(found[i].score == 0 for i in found if i not in letters)
-    kept = langid.drop_unidentifiable(documents(spark, ODD_TEXTS), model)
-    assert {r.doc_id for r in kept.collect()} == letters
+    kept = langid.drop_unidentified(documents(spark, ODD_TEXTS), model)
+    assert {r.doc_id for r in kept.collect()} == letters & {i for i, r in found.items() if r.score >= langid.MIN_SCORE}
+    assert langid.drop_unidentified(documents(spark, ODD_TEXTS), model, 1.1).isEmpty()
 
 
 def test_sample_ignores_how_often_a_text_repeats(spark):

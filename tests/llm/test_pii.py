@@ -51,6 +51,15 @@ def test_checksums_and_context_decide_on_the_other_kinds(spark):
     assert found == {0: ["iban"], 1: [], 2: ["social_id"], 3: [], 4: ["local_phone"], 5: []}
 
 
+def test_secrets_need_randomness_and_context(spark):
+    # Made-up keys, for the test only.
+    key = "b44e15e09fd311c3cf3163b66d5a9875b883d8ce"
+    texts = [f'x token = "{key}" y', f"commit {key}", "token = aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1", "token internationalisations-and-more",
+             f"API_KEY: {key.upper()}", f"the password is {key[:19]}"]
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.pii] for r in pii.find_personal_data(documents(spark, texts)).collect()}
+    assert found == {0: [("secret", 11, 51)], 1: [], 2: [], 3: [], 4: [("secret", 9, 49)], 5: []}
+
+
 def test_masking(spark):
     rows = pii.find_personal_data(documents(spark, ["é write to ann@example.org or 10.0.0.1.", None, "none"]))
     masked = {r.doc_id: r.m for r in rows.select("doc_id", pii.mask(F.col("text"), F.col("pii")).alias("m")).collect()}

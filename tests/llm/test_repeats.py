@@ -40,6 +40,16 @@ def test_removes_exactly_the_repeated_windows(spark, seed, steps):
     assert {r.doc_id: tuple(r)[1:] for r in found} == dict(enumerate(_expected(texts, 40)))
 
 
+def test_passages_go_from_the_full_length_on(spark):
+    pick = random.Random(2)
+    words = ["".join(pick.choice("abcdefghij") for _ in range(6)) for _ in range(400)]
+    passages = {size: " ".join(words[at:at + 60])[:size] for at, size in ((0, 399), (100, 400), (200, 401))}
+    texts = [f"{'xyz'[i]}{i} <{p}> {i}" for p in passages.values() for i in range(3)]
+    found = {r.doc_id: (r.n_removed, r.n_spans) for r in remove_repeats(documents(spark, texts)).collect()}
+    # The brackets repeat with the passage, which makes every repeated string two bytes longer.
+    assert [found[i] for i in range(9)] == [(s + 4 if s else 0, 1 if s else 0) for s in (399, 400, 401) for _ in range(3)]
+
+
 def test_repeated_rows_and_repeated_ids(spark):
     text = "".join(chr(97 + i * i % 23) for i in range(500))
     rows = documents(spark, [text, text, "x" + text], doc_id=[7, 7, None])

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonelab.llm import kernels
-from tonelab.llm.tables import stored
+from tonelab.llm.tables import free_name, row_key, stored
 
 #: Words per shingle and the least share of an item's distinct shingles that counts as contained.
 SHINGLE_WORDS = 5
@@ -146,7 +146,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = SHING
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leave out every document that contains a benchmark item; the others keep all their columns."""
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    renamed = keyed.select(F.col("_row_key").alias("doc_id"), "text")
-    leaking = stored(_find_texts(renamed, benchmark).select(F.col("doc_id").alias("_row_key")).distinct(), "leaking")
-    return keyed.join(leaking, "_row_key", "left_anti").drop("_row_key")
+    name = free_name(docs, "row_key")
+    renamed = docs.select(row_key("doc_id", "text").alias("doc_id"), "text")
+    leaking = stored(_find_texts(renamed, benchmark).select(F.col("doc_id").alias(name)).distinct(), "leaking")
+    return docs.withColumn(name, row_key("doc_id", "text")).join(leaking, name, "left_anti").drop(name)

@@ -15,8 +15,7 @@ that no two words share one; should they, another seed is taken.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, permutations
 
@@ -43,21 +42,17 @@ _CAPITALS = bytes(range(65, 91))
 _CONTINUATIONS = bytes(range(0x80, 0xC0))
 
 
-class Encoder:
-    """Gives words their codes and remembers which words the dictionary has yet to hear of."""
+class Encoder(dict[bytes, int]):
+    """Codes of the words a task has met; ``new`` holds those the dictionary has yet to hear of."""
 
     def __init__(self, seed: int, bits: int):
+        super().__init__()
         self.seed, self.shift = seed, 64 - bits
-        self.codes: dict[bytes, int] = {}
         self.new: dict[bytes, int] = {}
 
-    def learn(self, words: Iterable[bytes]) -> None:
-        """Make sure that all of ``words`` have their codes at hand."""
-        if len(self.codes) > KNOWN_WORDS:
-            self.codes.clear()
-        found = {w: xxhash.xxh64_intdigest(w, self.seed) >> self.shift for w in words if w not in self.codes}
-        self.codes.update(found)
-        self.new.update(found)
+    def __missing__(self, word: bytes) -> int:
+        code = self[word] = self.new[word] = xxhash.xxh64_intdigest(word, self.seed) >> self.shift
+        return code
 
     def take_new(self) -> dict[bytes, int]:
         new, self.new = self.new, {}
@@ -81,17 +76,17 @@ class Shard:
 
 def matrix_shards(texts: list[bytes], encoder: Encoder) -> Iterator[Shard]:
     """The matrix of ``texts``, in order, in shards of about ``SHARD_NONZEROS`` entries."""
-    indptr, codes, counts = [0], [], []
+    rows, size = [], 0
     for nth, text in enumerate(texts, 1):
-        row = Counter(text.split())
-        if not row.keys() <= encoder.codes.keys():
-            encoder.learn(row)
-        codes.extend(map(encoder.codes.get, row))
-        counts.extend(row.values())
-        indptr.append(len(codes))
-        if len(codes) >= SHARD_NONZEROS or nth == len(texts):
-            yield Shard(np.array(indptr), np.array(codes, np.uint64), np.array(counts, np.int64))
-            indptr, codes, counts = [0], [], []
+        if len(encoder) > KNOWN_WORDS:
+            encoder.clear()
+        words = text.split()
+        rows.append(np.unique(np.fromiter(map(encoder.__getitem__, words), np.uint64, len(words)), return_counts=True))
+        size += len(rows[-1][0])
+        if size >= SHARD_NONZEROS or nth == len(texts):
+            codes, counts = zip(*rows, strict=True)
+            yield Shard(np.cumsum([0, *map(len, codes)]), np.concatenate(codes), np.concatenate(counts))
+            rows, size = [], 0
 
 
 def _text_outcomes(texts: list[bytes], encoder: Encoder) -> np.ndarray:

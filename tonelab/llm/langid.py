@@ -28,6 +28,9 @@ TRAINING_TEXTS = 2000
 #: Scores below this are flagged as ambiguous.
 AMBIGUOUS = 0.6
 
+#: Scores below this mean that a text is in no language of the model.
+MIN_SCORE = 0.3
+
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -130,16 +133,9 @@ def decode(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.nd
     return loss.argmin(1), 1 / weight.sum(1)
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) -> DataFrame:
-    """Predict the language of every whole text from the text alone.
-
-    Returns all columns of ``docs`` if ``keep_text``, else only ``doc_id``,
-    with ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` and ``has_letters``.
-    A null text and one without any letter is ``und`` with score 0; so is every
-    text if the model has learned no language.  Repeated rows each get a row.
-    """
-    names = docs.columns if keep_text else ["doc_id"]
-    schema = docs.select(*[F.col(f"`{n}`") for n in names]).schema
+def _identified(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(row, lang_pred, score, ambiguous, has_letters)`` from ``(row, text)``."""
+    schema = rows.select("row").schema
     for name, kind in (("lang_pred", "string"), ("score", "double"), ("ambiguous", "boolean"), ("has_letters", "boolean")):
         schema = schema.add(name, kind)
 
@@ -147,7 +143,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) ->
         for batch in batches:
             if not batch.num_rows:
                 continue
-            texts = batch.column(batch.num_columns - 1)
+            texts = batch.column(1)
             letters = np.array([t.is_valid and _LETTER.search(t.as_py()) is not None for t in texts])
             best, score = np.zeros(len(texts), int), np.zeros(len(texts))
             if model.languages:
@@ -156,15 +152,28 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) ->
             known = letters & bool(model.languages)
             labels = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
             score = np.where(known, score, 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(labels, pa.string()), pa.array(score), pa.array(score < AMBIGUOUS),
-                 pa.array(letters)], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(labels, pa.string()), pa.array(score),
+                                              pa.array(score < AMBIGUOUS), pa.array(letters)], names=schema.names)
 
-    return docs.select(*[F.col(f"`{n}`").alias(f"c{i}") for i, n in enumerate(names)], F.col("text").alias("_text")
-                       ).mapInArrow(run, schema)
+    return rows.select("row", "text").mapInArrow(run, schema)
 
 
-def drop_unidentifiable(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Leave out documents in no language at all: null texts and those without a letter."""
-    found = identify(docs, model, keep_text=True)
-    return found.where("has_letters").select(*[F.col(f"`{n}`") for n in docs.columns])
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(doc_id, lang_pred, score, ambiguous, has_letters)``: the language of every whole text, from the text alone.
+
+    ``score`` lies between 0 and 1.  A null text and one without any letter is
+    ``und`` with score 0; so is every text if the model has learned no language.
+    Repeated rows each get a row.
+    """
+    return _identified(docs.select(F.col("doc_id").alias("row"), "text"), model).withColumnRenamed("row", "doc_id")
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """Keep documents that are written in a language of the model; the others go.
+
+    Those are null texts, texts without a letter, and texts whose nearest
+    codeword scores below ``min_score``, such as tables and random strings.  The
+    documents' columns stay as they are, whatever their names.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("row"), "text")
+    return _identified(rows, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("row.*")

@@ -1,4 +1,4 @@
-"""Finding personal data: patterns propose, checksums confirm, context words adjust the score.
+"""Finding personal data and secrets: patterns propose, checksums confirm, context words adjust the score.
 
 Everything is an expression over the text column.  A pattern's matches and the
 gaps between them give the code-point position of every match, and the end of
@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonelab.llm.tables import free_name
+
 #: Code points before a match in which context words count.
 CONTEXT_CHARS = 40
 #: A span is kept from this score on.
@@ -56,6 +58,11 @@ def _is_iban(match: Column) -> Column:
     return F.char_length(plain).between(15, 34) & (F.aggregate(chars, F.lit(0), add) == 1)
 
 
+def _is_random(match: Column) -> Column:
+    """Letters and digits mixed, and many different characters: a key rather than a word or a number."""
+    return match.rlike("[0-9]") & match.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(match, ""))) >= 10)
+
+
 def _always(match: Column) -> Column:
     return match.isNotNull()
 
@@ -89,6 +96,8 @@ KINDS: tuple[Kind, ...] = (
          context=r"phone|tel\b|call|mobile|fax|telefon|tel[eé]fono"),
     Kind("social_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", score=0.3,
          context=r"\bssn\b|social security|tax id"),
+    Kind("secret", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", _is_random, 0.3,
+         r"token|secret|passw|api.?key|access.?key|private.?key|credential|\bauth"),
 )
 #: Kinds whose confirmed matches are kept whatever stands around them.
 CERTAIN = ("email", "ip", "card", "phone")
@@ -131,16 +140,19 @@ def _spans(kind: Kind, rank: int, matches: Column, gaps: Column, ends: Column) -
 def find_personal_data(docs: DataFrame, text: str = "text", kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """Add ``pii``: an array of ``(start, rank, kind, end, score)`` spans, sorted by start, then kind.
 
+    If the rows have a column of that name, the new one is called ``pii_``.
+
     Positions count code points from 0, the end is exclusive.  Matches of one
     kind are the leftmost non-overlapping ones; a match that fails its check is
     dropped and not retried.  Less certain kinds give way where they overlap a
     certain one.  Null and empty texts have no spans.
     """
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
+    columns = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")]
     names = [f"_pii_{k.name}" for k in kinds]
     matched = docs.select(*columns, *[F.regexp_extract_all(content, F.lit(k.pattern), F.lit(0)).alias(n)
                                       for k, n in zip(kinds, names, strict=True)])
+    content = F.coalesce(F.col("_row").getField(text), F.lit(""))
     parted = matched.select("*", *[F.when(F.size(n) > 0, F.split(content, k.pattern, -1)).alias(f"{n}_gaps")
                                    for k, n in zip(kinds, names, strict=True)])
     lengths = [F.zip_with(F.slice(f"{n}_gaps", 1, F.size(n)), F.col(n), lambda g, m: F.char_length(g) + F.char_length(m))
@@ -152,11 +164,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", kinds: Sequence[Kind
     spans = {k.name: _spans(k, i, F.col(n), F.col(f"{n}_gaps"), F.col(f"{n}_ends"))
              for i, (k, n) in enumerate(zip(kinds, names, strict=True))}
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,score:double>>")
-    sure = ended.select(*columns, F.concat(none, *[s for k, s in spans.items() if k in CERTAIN]).alias("_sure"),
+    sure = ended.select("_row", F.concat(none, *[s for k, s in spans.items() if k in CERTAIN]).alias("_sure"),
                         F.concat(none, *[s for k, s in spans.items() if k not in CERTAIN]).alias("_more"))
     more = F.filter("_more", lambda m: ~F.exists(
         "_sure", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
-    return sure.select(*columns, F.array_sort(F.concat("_sure", more)).alias("pii"))
+    return sure.select("_row.*", F.array_sort(F.concat("_sure", more)).alias(free_name(docs, "pii")))
 
 
 def span_list(spans: Column) -> Column:

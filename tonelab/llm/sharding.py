@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonelab.llm.running import with_total_before
-from tonelab.llm.tables import stored
+from tonelab.llm.tables import free_name, stored
 
 #: Multiplier of the 64-bit linear congruential generator of jump consistent hashing.
 _MULTIPLIER = 2862933555777941757
@@ -50,9 +50,10 @@ def jump_hash(key: Column, shards: int) -> Column:
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` to every row of ``docs``; the row's other columns stay as they are.
 
+    If the rows have a column of that name, the new one is called ``shard_``.
     Rows with equal keys share a shard; null is a key like any other.
     """
-    return docs.withColumn("shard", jump_hash(F.xxhash64(F.col(key)), shards))
+    return docs.withColumn(free_name(docs, "shard"), jump_hash(F.xxhash64(F.col(key)), shards))
 
 
 def shard_layout(docs: DataFrame, shards: int) -> DataFrame:

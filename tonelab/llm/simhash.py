@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonelab.llm.components import connected_components
-from tonelab.llm.tables import stored
+from tonelab.llm.tables import ROW_KEY_TYPE, free_name, row_key, stored
 
 BITS = 64
 #: Fingerprints looked at to choose parts and thresholds; the choice changes the cost, never the links.
@@ -57,7 +57,7 @@ def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id``, ``row_key`` (a hash of id and text) and the 64-bit ``fingerprint`` of every document."""
+    """``doc_id``, ``row_key`` (128 bits of id and text) and the 64-bit ``fingerprint`` of every document."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,8 +66,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))],
                                              names=["doc_id", "row_key", "fingerprint"])
 
-    return docs.select("doc_id", F.xxhash64("doc_id", "text"), "text").mapInArrow(
-        run, f"doc_id {id_type}, row_key long, fingerprint long")
+    return docs.select("doc_id", row_key("doc_id", "text"), "text").mapInArrow(
+        run, f"doc_id {id_type}, row_key {ROW_KEY_TYPE}, fingerprint long")
 
 
 @dataclass(frozen=True)
@@ -208,6 +208,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
     distinct = stored(prints.groupBy("fingerprint").agg(first.alias("first")), "fingerprint-ids")
     kept = _grouped(distinct, distance).groupBy("group").agg(F.min("first").alias("first"))
-    keys = stored(kept.select(F.col("first.row_key").alias("_row_key")), "kept-documents")
-    rows = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    return rows.join(keys, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    name = free_name(docs, "row_key")
+    keys = stored(kept.select(F.col("first.row_key").alias(name)), "kept-documents")
+    rows = docs.withColumn(name, row_key("doc_id", "text")).join(keys, name, "left_semi")
+    # Only rows that occur several times have to meet each other; the rest stay where they are.
+    again = stored(prints.groupBy(F.col("row_key").alias(name)).count().where("count > 1").select(name), "repeated-documents")
+    once = rows.join(again, name, "left_anti")
+    return once.unionByName(rows.join(again, name, "left_semi").dropDuplicates([name])).drop(name)

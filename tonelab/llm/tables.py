@@ -26,6 +26,22 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes to differ from all columns of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def row_key(*columns: str) -> Column:
+    """A 128-bit hash that stands for a row in joins."""
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *reversed(columns)).alias("b"))
+
+
+ROW_KEY_TYPE = "struct<a:bigint,b:bigint>"
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_CLASS + "++")), F.lit(0)).cast("long")
