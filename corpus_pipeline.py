@@ -16,8 +16,8 @@ from tonelab.llm.tables import read_table, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents written in some language; null texts and texts without a letter go."""
-    return langid.drop_unidentifiable(docs, langid.train(docs))
+    """Keep documents in one of the corpus's languages; null texts, texts without a letter and gibberish go."""
+    return langid.drop_unidentified(docs, langid.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
