@@ -35,6 +35,8 @@ MAX_CAPITAL_PERCENT = 3
 SYMBOLS = b"#$%&*|"
 #: Words a task keeps the codes of; it starts anew beyond them.
 KNOWN_WORDS = 1 << 20
+#: Leading bits of a code by which the dictionary is spread over tasks.
+BUCKET_BITS = 12
 #: Nonzeros after which a shard is closed.
 SHARD_NONZEROS = 1 << 18
 
@@ -100,10 +102,48 @@ def _text_outcomes(texts: list[bytes], encoder: Encoder) -> np.ndarray:
     return sum(f.astype(np.int32) << i for i, f in enumerate(failed))
 
 
+def _packed(new: dict[bytes, int], shift: int) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """One entry per bucket of codes: its number, the codes, and their words with a space between them."""
+    codes, words = np.fromiter(new.values(), np.uint64, len(new)), list(new)
+    order = np.argsort(codes)
+    codes, words = codes[order], [words[i] for i in order.tolist()]
+    buckets, starts = np.unique((codes >> np.uint64(shift)).astype(np.int32), return_index=True)
+    spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(words)], strict=True)) if words else []
+    return (pa.array(buckets), pa.array([codes[a:b].tobytes() for a, b in spans], pa.binary()),
+            pa.array([b" ".join(words[a:b]) for a, b in spans], pa.binary()))
+
+
+def _dictionary(packed: DataFrame, clashes_only: bool = False) -> DataFrame:
+    """``(code, word)`` of all words, or only the words whose code another word had first."""
+
+    def entries(found: dict[int, bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], names=["code", "word"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, known = None, {}
+        for batch in batches:
+            for bucket, codes, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if bucket != now:
+                    if not clashes_only:
+                        yield entries(known)
+                    now, known = bucket, {}
+                for code, word in zip(np.frombuffer(codes, np.int64).tolist(), words.split(b" "), strict=True):
+                    if known.setdefault(code, word) != word:
+                        yield entries({code: word})
+        if not clashes_only:
+            yield entries(known)
+
+    spread = packed.select("bucket", "codes", "words").repartition("bucket").sortWithinPartitions("bucket")
+    return spread.mapInArrow(run, "code long, word binary")
+
+
 def _encoded(docs: DataFrame, part: str, seed: int, bits: int) -> DataFrame:
-    """Per document a row with ``doc_id``, ``part``, ``digest`` and ``failed``, and per new word one with ``code`` and ``word``."""
+    """Per document a row with ``doc_id``, ``part``, ``digest`` and ``failed``; the others hold new ``words`` and their ``codes``.
+
+    New words are packed by ranges of codes, several thousand to the dictionary, so few rows travel.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "part", "digest", "failed", "code", "word"]
+    names = ["doc_id", "part", "digest", "failed", "bucket", "codes", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(seed, bits)
@@ -113,31 +153,27 @@ def _encoded(docs: DataFrame, part: str, seed: int, bits: int) -> DataFrame:
             texts = batch.column(2).cast(pa.large_binary()).to_pylist()
             failed = _text_outcomes(texts, encoder)
             digests = pa.array([hashlib.sha256(t).digest() for t in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], digests, pa.array(failed), pa.nulls(len(texts), pa.int64()),
-                                              pa.nulls(len(texts), pa.binary())], names=names)
-            new = encoder.take_new()
-            codes = np.fromiter(new.values(), np.uint64, len(new)).view(np.int64)
-            blank = [pa.nulls(len(new), t) for t in (batch.column(0).type, batch.column(1).type, pa.binary(), pa.int32())]
-            yield pa.RecordBatch.from_arrays([*blank, pa.array(codes), pa.array(list(new), pa.binary())], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], digests, pa.array(failed),
+                                              *[pa.nulls(len(texts), t) for t in (pa.int32(), pa.binary(), pa.binary())]], names=names)
+            packed = _packed(encoder.take_new(), max(0, bits - BUCKET_BITS))
+            blank = [pa.nulls(len(packed[0]), t) for t in (batch.column(0).type, batch.column(1).type, pa.binary(), pa.int32())]
+            yield pa.RecordBatch.from_arrays([*blank, *packed], names=names)
 
     rows = docs.select("doc_id", F.coalesce(F.col(f"`{part}`").cast("string"), F.lit("")).alias("part"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {id_type}, part string, digest binary, failed int, code long, word binary")
+    return rows.mapInArrow(run, f"doc_id {id_type}, part string, digest binary, failed int, bucket int, codes binary, words binary")
 
 
 def encode_corpus(docs: DataFrame, part: str = "lang", bits: int = 64) -> tuple[DataFrame, DataFrame, int]:
     """Outcomes of the text filters per document, the dictionary ``(code, word)`` behind them, and the seed of its codes.
 
-    The dictionary may repeat an entry.  No code stands for two words: the
-    words behind a code are compared by a second, independent hash.
+    No code stands for two words; should that happen, all is encoded anew with the next seed.
     """
     for seed in count():
         rows = stored(_encoded(docs, part, seed, bits), "encoded-corpus")
-        words = rows.where("word is not null").select("code", "word")
-        second = F.xxhash64("word")  # seeded with 42, which the loop never gets to
-        shared = words.groupBy("code").agg(F.min(second).alias("least"), F.max(second).alias("most")).where("least < most")
-        if shared.isEmpty():
-            return rows.where("word is null").select("doc_id", "part", "digest", "failed"), words, seed
+        packed = rows.where("words is not null")
+        if _dictionary(packed, clashes_only=True).isEmpty():
+            return rows.where("words is null").select("doc_id", "part", "digest", "failed"), _dictionary(packed), seed
 
 
 def filter_outcomes(docs: DataFrame, part: str = "lang") -> DataFrame:
