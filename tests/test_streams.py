@@ -44,6 +44,24 @@ def test_ingest_survives_restart(spark, data_dir, tmp_path):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_a_batch_writes_in_proportion_to_its_own_size(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "FAN_IN", 4)
+    lines = Corpus(spark, os.path.join(data_dir, "sf0.001")).tables.review_lines
+    table, written = str(tmp_path / "table"), []
+
+    def size():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, names in os.walk(table) for f in names)
+
+    for nth in range(11):
+        before = size()
+        ingest.upsert(lines.where(F.col("line_id") % 11 == nth), nth, table)
+        written.append(size() - before)
+    assert written[10] < 2 * written[0]
+    assert sum(written) < 3.5 * 11 * written[0]
+    got, want = ingest.read_review_table(spark, table), Corpus(spark, os.path.join(data_dir, "sf0.001")).lines
+    assert got.exceptAll(want.select(*got.columns)).isEmpty() and got.count() == want.count()
+
+
 def test_stream_labels_equal_batch_labels(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
     got = classify.classify_review_files(spark, folder, output=str(tmp_path / "out"), checkpoint=str(tmp_path / "c"))

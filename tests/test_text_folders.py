@@ -65,6 +65,16 @@ def test_jobs_run_on_the_folder(spark, folder, tmp_path):
         "logistic_regression", "naive_bayes", "svm_sgd", "vote"}
 
 
+def test_dictionary_from_text_files(spark, folder, tmp_path):
+    with open(os.path.join(folder, "words.txt"), "w", encoding="utf-8", newline="") as words:
+        words.write("film\nFilm\r\nplot\rgood \nfilm\n\nloved\nthe")
+    out = str(tmp_path / "dictionary")
+    assert {r.word for r in jobs.run(spark, "Dictionary", folder, out, text_files=True).collect()} == {"film", "plot"}
+    assert [r.value for r in spark.read.text(os.path.join(out, "words")).collect()] == ["film", "plot"]
+    with pytest.raises(FileExistsError):
+        jobs.run(spark, "dictionary", folder, out, text_files=True)
+
+
 def test_binary_report_counts_pairs(spark):
     pick = random.Random(6)
     rows = [(m, float(pick.random() < 0.4), float(pick.random() < 0.5), pick.randrange(12) / 7) for m in "ab" for _ in range(200)]

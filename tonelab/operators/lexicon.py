@@ -72,7 +72,7 @@ def lexicon_polarity_of_stems(stems: DataFrame, lexicon: DataFrame) -> DataFrame
 
 def _word_groups(n: int) -> Column:
     """All runs of ``n`` neighbouring ``words``, joined like the words of a concept."""
-    starts = F.sequence(F.lit(1), F.size("words") - (n - 1))
+    starts = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - (n - 1))).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.array_join(F.slice("words", i, n), "_"))
 
 
@@ -85,14 +85,12 @@ def classify_by_lexicon(reviews: DataFrame, concepts: DataFrame) -> DataFrame:
     """
     lengths = [r.n for r in concepts.select(F.size(F.split("text", "_")).alias("n")).distinct().orderBy("n").collect()]
     words = reviews.select("doc_id", tokens(F.col("text")).alias("words"))
-    groups = None
-    for n in lengths:  # a few lengths at most, as concepts are short phrases
-        found = words.where(F.size("words") >= n).select("doc_id", F.explode(_word_groups(n)).alias("text"))
-        groups = found if groups is None else groups.unionByName(found)
     docs = reviews.select("doc_id", "label")
     zero = F.lit(0).cast("bigint")
-    if groups is None:
+    if not lengths:
         return docs.select("doc_id", "label", zero.alias("n_positive"), zero.alias("n_negative"), F.lit(0.0).alias("prediction"))
+    # A few lengths at most, as concepts are short phrases.
+    groups = words.select("doc_id", F.explode(F.concat(*[_word_groups(n) for n in lengths])).alias("text"))
     counts = groups.join(concepts.select("text", "polarity"), "text").groupBy("doc_id").agg(
         F.count_if(F.col("polarity") == "positive").alias("n_positive"),
         F.count_if(F.col("polarity") == "negative").alias("n_negative"))

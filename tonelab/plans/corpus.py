@@ -28,6 +28,7 @@ class Corpus:
         self.spark = spark
         self.folder = folder
         self.tables = Tables(spark, folder)
+        self.labelled_counts: DataFrame | None = None
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -97,6 +98,8 @@ class Corpus:
 
     def term_frequencies(self, reviews: DataFrame | None = None, without_stop_words: bool = False) -> DataFrame:
         """``(doc_id, term, tf)`` over ``reviews`` (all reviews by default)."""
+        if reviews is self.labelled and self.labelled_counts is not None and not without_stop_words:
+            return self.labelled_counts
         if not without_stop_words:
             return term_frequencies(self.reviews if reviews is None else reviews, self.stems)
         rows = self.token_rows(reviews, without_stop_words=True)
@@ -106,6 +109,11 @@ class Corpus:
     def tf(self) -> DataFrame:
         return self.term_frequencies()
 
+    def keep_labelled_counts(self) -> Corpus:
+        """Write the term counts of the labelled reviews once, for jobs that weigh them in several ways."""
+        self.labelled_counts = materialised(self.term_frequencies(self.labelled), "labelled-counts")
+        return self
+
     def keep_counts(self) -> Corpus:
         """Write the term counts once, for jobs that read them several times."""
         self.tf = materialised(self.tf, "term-counts")

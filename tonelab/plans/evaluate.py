@@ -146,6 +146,7 @@ def evaluate_weighting_schemes(corpus: Corpus, schemes: list[str] | None = None)
     weight reports NULL correct and accuracy instead of a meaningless score.
     """
     rows = None
+    corpus.keep_labelled_counts()
     for scheme in schemes or WEIGHTING_SCHEMES:
         h = holdout(corpus, scheme)
         negative = h.train_weights.where(F.col("weight") < 0).limit(1).count() > 0

@@ -34,7 +34,7 @@ from tonelab.sources.libsvm import read_libsvm, write_libsvm
 from tonelab.sources.reviews import read_review_lines, review_line_rejects, unreadable_files
 from tonelab.sources.sinks import write_pairs, write_predictions, write_words
 
-MODES = ("evaluate", "predict", "predict_corpus_df")
+MODES = ("evaluate", "predict", "predict_corpus_df", "dictionary")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -57,19 +57,22 @@ def quarantine(rejects: DataFrame, output: str, name: str) -> None:
 
 def run(spark: SparkSession, mode: str, folder: str, output: str | None = None, max_steps: int = 600,
         single_file: bool = True, text_files: bool = False) -> DataFrame:
-    """Run the evaluate or predict job on the tables of ``folder``, or on its plain text files.
+    """Run the evaluate, predict or dictionary job on the tables of ``folder``, or on its plain text files.
 
     ``evaluate`` writes the four hold-out metrics as a Parquet table and
     returns it.  ``predict`` trains the step-wise SVM on all labelled reviews
     with loaded TF-IDF features and writes ``(path,label)`` lines sorted by
     path; ``predict_corpus_df`` does the same with frequencies counted over
     the reviews, which it also writes in the frequency-file format.
+    ``dictionary`` writes the English words that occur in all three corpora.
     """
     key = mode.strip().lower()
     if key not in MODES:
         raise ValueError(f"unknown mode {mode!r}; expected one of {', '.join(MODES)}")
     out = _output(spark, output, key)
     corpus = TextFolder(spark, folder) if text_files else Corpus(spark, folder)
+    if key == "dictionary":
+        return dictionary_job(corpus, out)
     if key == "evaluate":
         metrics = ev.evaluate_models(corpus, max_steps=max_steps)
         quarantine(side_files.stem_line_rejects(corpus.tables.stem_lines), out, "stem_lines")

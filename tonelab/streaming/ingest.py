@@ -1,34 +1,35 @@
 """Streaming ingestion of review-line deliveries into a deduplicated review table.
 
-Deliveries are read as a stream with a fixed schema.  The table holds one row
-per line, in buckets by a hash of the line's id.  A micro-batch is reduced to
-one row per line, merged with the buckets it touches, and these are written to
-a fresh folder; a commit file then lists the current folder of every bucket.  A
-batch that is repeated after a restart finds its commit and changes nothing, and
-folders of a batch that stopped early are never read.  A redelivery arriving any
-number of days later raises the line's delivery count and can only move its
+Deliveries are read as a stream with a fixed schema.  A micro-batch is reduced to
+one row per line and appended as a part of its own; parts are merged when the
+table is read.  When enough parts of one size have gathered, they become one part
+of the next size, so every delivery is rewritten only a few times however old
+the table is, and reading never meets many parts.
+
+A batch that is repeated after a restart changes nothing.  A redelivery arriving
+any number of days later raises the line's delivery count and can only move its
 first arrival earlier, so late data is never dropped and never duplicated.
-
-Reading costs the same however many batches there were.  Superseded folders
-stay until someone removes them.
+Superseded parts stay until someone removes them.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonelab.session import scratch_path
-from tonelab.sources.reviews import LABEL_DIRS, review_line_doc_id
-from tonelab.streaming.storage import list_names, read_marker, stream_source_path, touch
+from tonelab.sources.reviews import LABEL_DIRS, REVIEW_COLUMNS, review_line_doc_id
+from tonelab.streaming.storage import stream_source_path
+from tonelab.streaming.versions import VersionedState
 from tonelab.tables import REVIEW_LINES_SCHEMA, table_path
 
-#: Buckets of the table; a batch rewrites those it touches, one task each.
-BUCKETS = 64
+#: Parts of one size that are merged into one of the next.
+FAN_IN = 16
+
+PART = ("doc_id string, file_path string, line_no long, label double, text string, written_at timestamp, "
+        "first_ingested_at timestamp, deliveries long, first_line_id long")
 
 
 def partial_reviews(deliveries: DataFrame) -> DataFrame:
@@ -55,42 +56,30 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     return merged.select("doc_id", "_row.*", "deliveries")
 
 
-def _current(spark: SparkSession, table: str) -> tuple[int, dict[str, str]]:
-    """The last committed batch (-1 before the first) and the folder of every bucket."""
-    names = [n for n in list_names(spark, os.path.join(table, "commits")) if n.endswith(".json")]
-    if not names:
-        return -1, {}
-    return int(names[-1].removesuffix(".json")), json.loads(read_marker(spark, os.path.join(table, "commits", names[-1])))
-
-
-def upsert(batch: DataFrame, batch_id: int, table: str, buckets: int = BUCKETS) -> None:
-    """Merge a batch of deliveries into the table; a batch that is already in it is skipped."""
-    spark = batch.sparkSession
-    last, folders = _current(spark, table)
-    if batch_id <= last:
+def upsert(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Add a batch of deliveries to the table; a batch that is already in it is skipped."""
+    state = VersionedState(batch.sparkSession, table)
+    if batch_id <= state.last:
         return
-    rows = partial_reviews(batch).withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
-    name = f"{batch_id:010d}-{uuid.uuid4().hex}"
-    incoming = os.path.join(table, "incoming", name)
-    rows.write.parquet(incoming)
-    rows = spark.read.parquet(incoming)
-    touched = [str(r.bucket) for r in rows.select("bucket").distinct().collect()]
-    old = [os.path.join(table, "buckets", folders[b], f"bucket={b}") for b in touched if b in folders]
-    rows = rows.drop("bucket")
-    if old:
-        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*old))
-    merged = merge_partials(rows).withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
-    merged.repartition("bucket").write.partitionBy("bucket").parquet(os.path.join(table, "buckets", name))
-    touch(spark, os.path.join(table, "commits", f"{batch_id:010d}.json"), json.dumps(folders | dict.fromkeys(touched, name)))
+    rows, tier, parts = partial_reviews(batch), 0, {}
+    while rows is not None:
+        name = f"tier-{tier}"
+        parts[name] = [*state.folders.get(name, []), state.write(name, rows)]
+        rows = None
+        if len(parts[name]) == FAN_IN:
+            rows = merge_partials(state.read(name, PART, parts[name]))
+            parts[name] = []
+        tier += 1
+    state.commit(batch_id, parts)
 
 
 def read_review_table(spark: SparkSession, table: str) -> DataFrame:
     """The current review table, one row per line."""
-    columns = ["doc_id", "file_path", "line_no", "label", "text", "written_at", "first_ingested_at", "deliveries"]
-    folders = _current(spark, table)[1]
-    if not folders:
-        return partial_reviews(spark.createDataFrame([], REVIEW_LINES_SCHEMA)).select(*columns)
-    return spark.read.parquet(*[os.path.join(table, "buckets", name, f"bucket={b}") for b, name in folders.items()]).select(*columns)
+    state = VersionedState(spark, table)
+    rows = spark.createDataFrame([], PART)
+    for tier in state.folders:
+        rows = rows.unionByName(state.read(tier, PART))
+    return merge_partials(rows).select(*REVIEW_COLUMNS)
 
 
 def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,

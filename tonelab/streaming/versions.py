@@ -27,9 +27,9 @@ class VersionedState:
         #: Folder names of every table, oldest first.
         self.folders: dict[str, list[str]] = commit
 
-    def read(self, table: str, schema) -> DataFrame:
-        """All rows in force of a table; none before its first version."""
-        folders = [os.path.join(self.path, table, name) for name in self.folders.get(table, [])]
+    def read(self, table: str, schema, names: list[str] | None = None) -> DataFrame:
+        """All rows of a table in force, or of the folders given by ``names``; none before its first version."""
+        folders = [os.path.join(self.path, table, name) for name in (self.folders.get(table, []) if names is None else names)]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)

@@ -127,7 +127,7 @@ class Tables:
 
 
 class TextFileTables(Tables):
-    """The side files of a folder of plain text files: ``stems.txt`` and ``frequencies.txt``."""
+    """The side files of a folder of plain text files: ``stems.txt``, ``frequencies.txt`` and ``words.txt``."""
 
     def _lines(self, name: str) -> DataFrame:
         return read_numbered_lines(self.spark, os.path.join(self.folder, name))
@@ -139,3 +139,8 @@ class TextFileTables(Tables):
     @property
     def freq_lines(self) -> DataFrame:
         return self._lines("frequencies.txt")
+
+    @property
+    def english_words(self) -> DataFrame:
+        """The word list, a word per line; lines end with LF, CR or CRLF and are taken as they are."""
+        return self.spark.read.text(os.path.join(self.folder, "words.txt")).withColumnRenamed("value", "word")
