@@ -82,7 +82,7 @@ def load_pieces(path: str) -> Pieces:
         for line in lines:
             piece, rank = line.split()
             piece = base64.b64decode(piece)
-            if len(piece[1:].split()) == (len(piece) > 1) and not piece[1:2].isspace() and not piece[-1:].isspace():
+            if len(piece) == 1 or piece[1:].split() == [piece[1:]]:
                 ranked[piece] = int(rank)
     for byte in range(256):
         ranked.setdefault(bytes([byte]), len(ranked))
