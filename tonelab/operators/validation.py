@@ -163,7 +163,9 @@ def binary_report(scored: DataFrame) -> DataFrame:
     ``auc`` is the share of pairs of a positive and a negative row in which the
     positive one scores higher, ties counting half.  It comes from counts per
     distinct score; these are accumulated inside ranges of scores and then over
-    the ranges, so no pair is formed and no task sees all rows.
+    the ranges, so no pair is formed and no task sees all rows.  Scores are
+    compared to nine decimals: they are sums whose last digits depend on the
+    order in which Spark adds them, so equal reviews would not tie otherwise.
     """
     yes, hit = F.col("label") == 1.0, F.col("prediction") == 1.0
     cells = scored.groupBy("model").agg(F.count_if(yes & hit).alias("tp"), F.count_if(~yes & hit).alias("fp"),

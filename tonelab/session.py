@@ -21,7 +21,7 @@ def build_session(master: str | None = None, app_name: str = "tonelab", **conf:
     """Create (or reuse) a session with the settings the jobs assume.
 
     The time zone is pinned to UTC because review timestamps are UTC and the
-    daily batches of the frequency updater cut days in UTC.
+    reports by hour, day and month cut them in UTC.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
