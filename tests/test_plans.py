@@ -37,3 +37,22 @@ def test_weighting_and_scoring_do_not_shuffle_reviews_by_term(spark, data_dir):
     bayes = naive_bayes_scores(train_naive_bayes(weights, docs, corpus.vocab, corpus.n_terms), weights, docs)
     for frame in (weights, linear, bayes):
         assert not re.search(r"hashpartitioning\(term", _plan(frame))
+
+
+def test_naive_bayes_reads_the_weights_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    schema = "doc_id string, term_id int, weight double"
+    weights = spark.createDataFrame([("a", 0, 1.0), ("a", 1, 2.0), ("b", 1, 1.0)], schema).mapInArrow(counted, schema)
+    docs = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "doc_id string, label double")
+    vocab = spark.createDataFrame([("x", 0), ("y", 1)], "term string, term_id int")
+    model = train_naive_bayes(weights, docs, vocab, 2)
+    thetas = {(r.label, r.term_id): r.theta for r in model.table.collect()}
+    assert np.allclose([thetas[1.0, 0], thetas[1.0, 1], thetas[0.0, 0], thetas[0.0, 1]], np.log([2 / 5, 3 / 5, 1 / 3, 2 / 3]))
+    assert set(model.log_priors) == {0.0, 1.0}
+    assert seen.value == 3
