@@ -5,10 +5,12 @@ import re
 
 import numpy as np
 
+from tests.fixtures import write_tables
 from tonelab.operators.naive_bayes import naive_bayes_scores, train_naive_bayes
 from tonelab.operators.svm_sgd import predict_linear, weights_frame
 from tonelab.plans.corpus import Corpus
 from tonelab.plans.features import scheme_weights
+from tonelab.plans.predict import FullFit, file_predictions
 
 
 def _plan(df):
@@ -56,3 +58,15 @@ def test_naive_bayes_reads_the_weights_once(spark):
     assert np.allclose([thetas[1.0, 0], thetas[1.0, 1], thetas[0.0, 0], thetas[0.0, 1]], np.log([2 / 5, 3 / 5, 1 / 3, 2 / 3]))
     assert set(model.log_priors) == {0.0, 1.0}
     assert seen.value == 3
+
+
+def test_files_are_scored_from_weights_restricted_once(spark, tmp_path):
+    fit = FullFit(Corpus(spark, write_tables(spark, str(tmp_path))), "log")
+    assert "Join" not in _plan(fit.file_weights)
+    assert {r.doc_id for r in fit.file_weights.collect()} == {"test/batch-0/5.txt", "test/batch-0/6.txt"}
+
+
+def test_each_model_labels_files_in_its_own_job(spark, tmp_path):
+    labels = file_predictions(Corpus(spark, write_tables(spark, str(tmp_path))), max_steps=3)
+    assert _plan(labels).count("FileScan parquet") == 3
+    assert labels.count() == 6
