@@ -8,9 +8,12 @@ import numpy as np
 from tests.fixtures import write_tables
 from tonelab.operators.naive_bayes import naive_bayes_scores, train_naive_bayes
 from tonelab.operators.svm_sgd import predict_linear, weights_frame
+from tonelab.operators.vectors import unpack_vectors
 from tonelab.plans.corpus import Corpus
+from tonelab.plans.evaluate import holdout
 from tonelab.plans.features import scheme_weights
 from tonelab.plans.predict import FullFit, file_predictions
+from tonelab.session import TASK_BYTES, small_tasks
 
 
 def _plan(df):
@@ -70,3 +73,22 @@ def test_each_model_labels_files_in_its_own_job(spark, tmp_path):
     labels = file_predictions(Corpus(spark, write_tables(spark, str(tmp_path))), max_steps=3)
     assert _plan(labels).count("FileScan parquet") == 3
     assert labels.count() == 6
+
+
+def test_training_joins_no_single_weights(spark, tmp_path):
+    corpus = Corpus(spark, write_tables(spark, str(tmp_path)))
+    for weights in (unpack_vectors(FullFit(corpus, "log").train_vectors), holdout(corpus).train_weights):
+        assert "Join" not in _plan(weights)
+        assert weights.columns == ["doc_id", "label", "term_id", "weight"]
+
+
+def test_jobs_cut_their_shuffles_into_small_tasks(spark):
+    size, before = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(size, "77m")
+    try:
+        with small_tasks(spark):
+            assert int(spark.conf.get(size)) == TASK_BYTES
+            assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) == 4 * int(before)
+        assert spark.conf.get(size) == "77m"
+    finally:
+        spark.conf.unset(size)
