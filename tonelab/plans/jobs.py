@@ -27,7 +27,7 @@ from tonelab.plans import evaluate as ev
 from tonelab.plans import predict as pr
 from tonelab.plans.corpus import Corpus, TextFolder
 from tonelab.plans.features import scheme_weights
-from tonelab.session import materialised, scratch_path
+from tonelab.session import materialised, scratch_path, small_tasks
 from tonelab.sources import lexicon as lexicon_source
 from tonelab.sources import side_files
 from tonelab.sources.libsvm import read_libsvm, write_libsvm
@@ -147,7 +147,9 @@ def vector_export_job(corpus: Corpus, output: str | None = None) -> DataFrame:
     """Write the labelled reviews' log-count vectors as LIBSVM text files, and read them back."""
     out = _output(corpus.spark, output, "training_vectors")
     weights = scheme_weights(corpus, "log", corpus.labelled)
-    write_libsvm(pack_vectors(weights, corpus.labels, corpus.n_terms), os.path.join(out, "vectors"))
+    vectors = pack_vectors(weights, corpus.labels, corpus.n_terms)
+    with small_tasks(corpus.spark):
+        write_libsvm(vectors, os.path.join(out, "vectors"))
     return read_libsvm(corpus.spark, os.path.join(out, "vectors"))
 
 
