@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonelab.operators.frequencies import term_frequencies
-from tonelab.operators.naive_bayes import NaiveBayesModel, naive_bayes_scores, train_naive_bayes
+from tonelab.operators.naive_bayes import NaiveBayesModel, naive_bayes_scores
 from tonelab.operators.weighting import tf_log
 from tonelab.plans.corpus import Corpus
-from tonelab.plans.features import restrict, scheme_weights
-from tonelab.session import scratch_path
+from tonelab.plans.predict import FullFit
+from tonelab.session import scratch_path, small_tasks
 from tonelab.sources.reviews import read_review_files
 from tonelab.streaming.storage import exists, read_marker, stream_source_path, touch
 from tonelab.tables import REVIEW_FILES_SCHEMA, table_path
@@ -35,11 +35,9 @@ def store_model(corpus: Corpus, path: str) -> str:
     name = read_marker(spark, marker)
     if name is None:
         name = uuid.uuid4().hex
-        train = corpus.labels
-        weights = restrict(scheme_weights(corpus, "log", corpus.labelled), train)
-        model = train_naive_bayes(weights, train, corpus.vocab, corpus.n_terms)
+        model = FullFit(corpus, "log").naive_bayes()
         for part, table in (("table", model.table), ("class_stats", model.class_stats), ("vocab", corpus.vocab),
-                            ("stems", corpus.stems)):
+                            ("stems", corpus.numbered_stems)):
             table.write.parquet(os.path.join(path, name, part))
         touch(spark, marker, name)
     return os.path.join(path, name)
@@ -67,7 +65,8 @@ def start_classifier(spark: SparkSession, source: str, output: str, checkpoint:
         marker = os.path.join(output, "commits", f"{batch_id:010d}.txt")
         if not exists(spark, marker):
             name = f"batch={batch_id}/run={uuid.uuid4().hex}"
-            score_files(batch, model, stems, vocab).write.parquet(os.path.join(output, "batches", name))
+            with small_tasks(batch.sparkSession):
+                score_files(batch, model, stems, vocab).write.parquet(os.path.join(output, "batches", name))
             touch(spark, marker, name)
 
     writer = stream.writeStream.foreachBatch(label).option("checkpointLocation", checkpoint)
