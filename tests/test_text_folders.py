@@ -6,7 +6,7 @@ import pytest
 from tests.fixtures import STEM_LINES
 from tonelab.operators.validation import binary_report
 from tonelab.plans import jobs
-from tonelab.sources.text_folders import read_text_folders
+from tonelab.sources.text_folders import read_text_folders, read_whole_files
 
 
 @pytest.fixture
@@ -88,3 +88,12 @@ def test_binary_report_counts_pairs(spark):
         assert found[m].auc == pytest.approx(wins / len(up) / len(down))
         assert found[m].tp + found[m].fn == len(up) and found[m].fp + found[m].tn == len(down)
     assert (found["c"].auc, found["c"].precision, found["c"].accuracy) == (None, 1.0, 1.0)
+
+
+def test_test_files_are_opened_once(spark, tmp_path):
+    (tmp_path / "test").mkdir()
+    (tmp_path / "test" / "1.txt").write_text("good")
+    (tmp_path / "test" / "2.txt").write_text("")
+    files = read_whole_files(spark, str(tmp_path))
+    assert "FileScan text" not in files._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in files.collect()} == {("test/1.txt", "good"), ("test/2.txt", "")}
