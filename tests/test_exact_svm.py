@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.fixtures import write_tables
-from tonelab.operators.linear_svc import train_exact_svm
+from tonelab.operators.linear_svc import _settled, train_exact_svm
 from tonelab.operators.vectors import pack_vectors
 from tonelab.operators.weighting import tf_log
 from tonelab.plans.corpus import Corpus
@@ -57,3 +57,8 @@ def test_objective_within_a_tenth_of_a_percent(problem, block_rows):
 def test_an_unreached_gap_is_an_error(problem):
     with pytest.raises(RuntimeError, match="duality gap"):
         train_exact_svm(problem[0], problem[1], max_rounds=1)
+
+
+def test_reviews_that_would_stay_at_their_bound_are_skipped():
+    z, ptr, idx, val = np.array([1.0, 1.0, -1.0, -1.0, 1.0]), np.arange(6), np.zeros(5, int), np.array([2.0, 0.5, 0.5, -2.0, 1.0])
+    assert _settled(z, ptr, idx, val, np.array([0.0, 0.0, 1.0, 1.0, 0.5]), np.ones(1)).tolist() == [True, False, True, False, False]
