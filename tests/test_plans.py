@@ -92,3 +92,11 @@ def test_jobs_cut_their_shuffles_into_small_tasks(spark):
         assert spark.conf.get(size) == "77m"
     finally:
         spark.conf.unset(size)
+
+
+def test_each_part_of_the_corpus_is_read_alone(spark, tmp_path):
+    corpus = Corpus(spark, write_tables(spark, str(tmp_path)))
+    for part, read, spared in ((corpus.unlabelled, "review_files", "review_lines"), (corpus.labelled, "review_lines", "review_files")):
+        files = " ".join(part.inputFiles())
+        assert read in files and spared not in files
+    assert corpus.reviews.count() == corpus.labelled.count() + corpus.unlabelled.count()

@@ -97,3 +97,8 @@ def test_test_files_are_opened_once(spark, tmp_path):
     files = read_whole_files(spark, str(tmp_path))
     assert "FileScan text" not in files._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in files.collect()} == {("test/1.txt", "good"), ("test/2.txt", "")}
+
+
+def test_evaluating_reads_no_files_to_label(spark, folder):
+    os.rename(os.path.join(folder, "test"), os.path.join(folder, "elsewhere"))
+    assert jobs.run(spark, "evaluate", folder, max_steps=3, text_files=True).count() == 4
