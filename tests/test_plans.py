@@ -12,7 +12,7 @@ from tonelab.operators.vectors import unpack_vectors
 from tonelab.plans.corpus import Corpus
 from tonelab.plans.evaluate import holdout
 from tonelab.plans.features import scheme_weights
-from tonelab.plans.predict import FullFit, file_predictions
+from tonelab.plans.predict import FullFit, explain_predictions, file_predictions
 from tonelab.session import TASK_BYTES, small_tasks
 
 
@@ -100,3 +100,8 @@ def test_each_part_of_the_corpus_is_read_alone(spark, tmp_path):
         files = " ".join(part.inputFiles())
         assert read in files and spared not in files
     assert corpus.reviews.count() == corpus.labelled.count() + corpus.unlabelled.count()
+
+
+def test_explanations_take_counts_from_files_only(spark, tmp_path):
+    plan = _plan(explain_predictions(Corpus(spark, write_tables(spark, str(tmp_path))), max_steps=2))
+    assert "file-counts" in plan and "labelled-counts" not in plan

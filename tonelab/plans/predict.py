@@ -126,7 +126,8 @@ def explain_predictions(corpus: Corpus, k: int = 5, max_steps: int = 600) -> Dat
     parts = (fit.file_weights.join(terms, "term_id").join(labels.select("doc_id", "prediction"), "doc_id")
              .withColumn("contribution", F.round(F.col("weight") * F.col("_w") * sign, 6)).where("contribution > 0"))
     order = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("contribution"), "term"))
-    return (parts.withColumn("rank", order).where(F.col("rank") <= k).join(corpus.tf, ["doc_id", "term"])
+    return (parts.withColumn("rank", order).where(F.col("rank") <= k)
+            .join(corpus.term_frequencies(corpus.unlabelled), ["doc_id", "term"])
             .select("doc_id", "rank", "prediction", "term", "tf", "contribution"))
 
 
