@@ -12,6 +12,7 @@ from tonelab.functions.hashing import holdout_hash
 from tonelab.operators.random_forest import predict_random_forest, term_importances, train_random_forest
 from tonelab.plans import jobs
 from tonelab.plans.corpus import Corpus
+from tonelab.plans.predict import scoring_stages
 from tonelab.sources.libsvm import read_libsvm, write_libsvm
 
 VECTORS = "doc_id string, label double, size int, indices array<int>, values array<double>"
@@ -113,3 +114,9 @@ def test_forest_finds_the_stems_that_decide(spark):
     assert sum(r.label == r.prediction for r in found) > 90
     best = term_importances(spark, model).orderBy("importance", ascending=False).limit(2).collect()
     assert {r.term_id for r in best} == {0, 1}
+
+
+def test_training_the_saved_model_counts_no_files(spark, folder):
+    corpus = Corpus(spark, folder)
+    assert scoring_stages(corpus, max_steps=2)
+    assert corpus.labelled_counts is not None and corpus.file_counts is None
