@@ -6,6 +6,7 @@ import re
 import numpy as np
 
 from tests.fixtures import write_tables
+from tonelab import queries
 from tonelab.operators.naive_bayes import naive_bayes_scores, train_naive_bayes
 from tonelab.operators.svm_sgd import predict_linear, weights_frame
 from tonelab.operators.vectors import unpack_vectors
@@ -105,3 +106,10 @@ def test_each_part_of_the_corpus_is_read_alone(spark, tmp_path):
 def test_explanations_take_counts_from_files_only(spark, tmp_path):
     plan = _plan(explain_predictions(Corpus(spark, write_tables(spark, str(tmp_path))), max_steps=2))
     assert "file-counts" in plan and "labelled-counts" not in plan
+
+
+def test_top_terms_of_the_svm_count_stems_once(spark, tmp_path, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(queries.pr, "FullFit", lambda corpus, scheme: fitted.append(corpus) or FullFit(corpus, scheme))
+    assert queries.svm_top_terms(spark, write_tables(spark, str(tmp_path))).count() > 0
+    assert fitted[0].labelled_counts is not None and "min_by" not in _plan(fitted[0].tf)
