@@ -4,6 +4,7 @@ import os
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.fixtures import write_tables
 from tonelab import queries
@@ -95,6 +96,22 @@ def test_jobs_cut_their_shuffles_into_small_tasks(spark):
         spark.conf.unset(size)
 
 
+def test_rows_of_a_frequent_word_are_shared_out(spark):
+    """Nearly all made-up reviews hold one word; joining them by word must not leave their rows to one task."""
+    size, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(size, "-1")
+    try:
+        with small_tasks(spark):
+            word = F.when(F.col("id") % 1000 == 0, "plot").otherwise("film")
+            rows = spark.range(0, 800_000, 1, 8).select(word.alias("token"), F.sha2(F.col("id").cast("string"), 256).alias("doc_id"))
+            stems = spark.createDataFrame([("film", "film"), ("plot", "plot")], "token string, term string")
+            found = rows.join(stems, "token").groupBy("doc_id", "term").count().agg(F.sum("count"))
+            assert found.collect()[0][0] == 800_000
+            assert "skew=true" in _plan(found)
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_each_part_of_the_corpus_is_read_alone(spark, tmp_path):
     corpus = Corpus(spark, write_tables(spark, str(tmp_path)))
     for part, read, spared in ((corpus.unlabelled, "review_files", "review_lines"), (corpus.labelled, "review_lines", "review_files")):
