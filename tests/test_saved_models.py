@@ -116,6 +116,15 @@ def test_forest_finds_the_stems_that_decide(spark):
     assert {r.term_id for r in best} == {0, 1}
 
 
+def test_forest_fits_however_long_the_vocabulary_is(spark):
+    size = 100_000_000
+    rows = [(str(i), float(i % 3 == 0), size, [i, size - 1 - i], [1.0, 2.0]) for i in range(300)]  # made-up counts of rare stems
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = predict_random_forest(train_random_forest(vectors, trees=3, depth=2), vectors).collect()
+    assert {r.doc_id for r in found} == {str(i) for i in range(300)}
+    assert sum(r.label == r.prediction for r in found) >= 200
+
+
 def test_training_the_saved_model_counts_no_files(spark, folder):
     corpus = Corpus(spark, folder)
     assert scoring_stages(corpus, max_steps=2)
